@@ -1,0 +1,52 @@
+"""Cross-tabulations in long form: counts, margins and row shares.
+
+Counts come from one grouped aggregation; the grid of levels comes from the
+distinct levels of each side, so empty cells appear as zero without a
+pivot whose width depends on the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tabspark.functions.columns import quoted
+
+
+def crosstab(df: DataFrame, row: str, col: str, row_levels: DataFrame | None = None,
+             col_levels: DataFrame | None = None) -> DataFrame:
+    """Counts for every (row level, column level) pair, zeros included; NULL keys are left out.
+
+    Levels default to those present; pass one-column frames to fix them.
+    """
+    kept = df.where(quoted(row).isNotNull() & quoted(col).isNotNull()).select(
+        quoted(row).alias("__r"), quoted(col).alias("__c"))
+    counts = kept.groupBy("__r", "__c").agg(F.count(F.lit(1)).alias("n"))
+    rl = row_levels.toDF("__r") if row_levels is not None else counts.select("__r").distinct()
+    cl = col_levels.toDF("__c") if col_levels is not None else counts.select("__c").distinct()
+    # the level grid is levels x levels, bounded by the number of categories, not rows
+    grid = rl.crossJoin(F.broadcast(cl))
+    out = grid.join(counts, ["__r", "__c"], "left").select(
+        F.col("__r").alias(row), F.col("__c").alias(col), F.coalesce("n", F.lit(0)).cast("long").alias("n"))
+    return out
+
+
+def crosstab_margins(df: DataFrame, row: str, col: str) -> DataFrame:
+    """Crosstab with totals: ``row_total``/``col_total`` flags mark the margin rows (both for the grand total)."""
+    cells = crosstab(df, row, col)
+    rows = cells.groupBy(row).agg(F.sum("n").alias("n")).select(row, F.lit(None).cast(cells.schema[col].dataType).alias(col), "n")
+    cols = cells.groupBy(col).agg(F.sum("n").alias("n")).select(F.lit(None).cast(cells.schema[row].dataType).alias(row), col, "n")
+    grand = cells.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
+        F.lit(None).cast(cells.schema[row].dataType).alias(row), F.lit(None).cast(cells.schema[col].dataType).alias(col), "n")
+    def tag(d: DataFrame, rt: bool, ct: bool) -> DataFrame:
+        return d.select(row, col, F.col("n").cast("long").alias("n"), F.lit(rt).alias("row_total"), F.lit(ct).alias("col_total"))
+
+    return tag(cells, False, False).unionByName(tag(rows, False, True)).unionByName(tag(cols, True, False)).unionByName(tag(grand, True, True))
+
+
+def crosstab_row_share(df: DataFrame, row: str, col: str, col_levels: DataFrame | None = None) -> DataFrame:
+    """Crosstab cells with ``share`` = cell / row total (0 for an empty cell)."""
+    cells = crosstab(df, row, col, col_levels=col_levels)
+    # partitioned by the row level: one small partition per level of the cell table
+    w = Window.partitionBy(row)
+    return cells.withColumn("share", F.col("n") / F.sum("n").over(w))
