@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.columns import quoted
+from tabspark.session import ship_package
 
 
 def _r(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
@@ -71,6 +72,7 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], exprs: dict[str, Column] | N
     safe = [f"v{i}" for i in range(len(cols))]
     centred = df.select(*[(val[c] - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(safe[i])
                           for i, c in enumerate(cols)])
+    ship_package(df.sparkSession)
     cells = centred.mapInPandas(_moment_cells(safe), "a int, b int, n double, s double, ss double, sab double") \
         .groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.sum("sab").alias("sab"))
     spark = df.sparkSession

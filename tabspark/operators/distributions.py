@@ -115,7 +115,7 @@ def class_profiles(df: DataFrame, label: str, scaled: Sequence[str], raw: Sequen
 
     feats = list(scaled) + list(raw)
     scaled_df = min_max_scale(df, scaled)
-    stack = ", ".join(f"'{c}', `{c}`" for c in feats)
+    stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in feats)
     long = scaled_df.select(quoted(label), F.expr(f"stack({len(feats)}, {stack}) as (feature, value)"))
     return long.groupBy(quoted(label), "feature").agg(
         F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max"),

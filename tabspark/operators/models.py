@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.columns import any_null, quoted
 from tabspark.functions.tails import normal_two_sided
+from tabspark.session import ship_package
 
 VEC = "__features"
 
@@ -73,6 +74,7 @@ def _newton_pass(data: DataFrame, cols: list[str], label: str, beta: np.ndarray,
         if seen:
             yield pd.DataFrame({"i": np.arange(q * q + q + 1), "v": np.concatenate([hess.ravel(), grad, [ll]])})
 
+    ship_package(data.sparkSession)
     rows = data.select(*[quoted(c).cast("double").alias(sc) for c, sc in zip(cols, safe)], F.col(label).cast("double").alias("label")) \
         .mapInPandas(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
     v = np.zeros(q * q + q + 1)

@@ -63,3 +63,25 @@ def is_local_path(path: str) -> bool:
 
 def local_exists(path: str) -> bool:
     return os.path.exists(strip_file_scheme(path))
+
+
+_SHIPPED_KEY = "spark.tabspark.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per session).
+
+    Operators that run NumPy inside tasks pickle functions of this package;
+    the executors must be able to import it.  A zip of the package is added
+    with ``addPyFile``, which Spark distributes to every executor.
+    """
+    import shutil
+
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="tabspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "tabspark"), "zip", root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
