@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.functions.columns import nan_to_null, parse_ymd, quoted, trim_ws, yes_no
+from tabspark.functions.columns import any_null, nan_to_null, parse_ymd, quoted, trim_ws, yes_no
 from tabspark.operators import correlation, distributions, metrics, profile
 from tabspark.sources.tables import WEATHER_MEASURES, WEATHER_OBS, read_table
 
@@ -383,3 +383,124 @@ SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 10.0 AS bin_low,
   (SELECT count(*) FROM b WHERE b.bin = bins.bin)::BIGINT AS n
 FROM bins, r
 """
+
+
+# ------------------------------------------------------------------ rain models
+
+HANDPICKED = ["Pressure3pm", "Humidity3pm", "RainToday"]
+
+
+def _model_rows(spark: SparkSession, data_dir: str, measures: list[str]) -> DataFrame:
+    """Current reports with RainToday/RainTomorrow as 1/0 and no NULL among the features and label."""
+    cur = load_current(spark, data_dir, [m for m in measures if m != "RainToday"] + ["RainToday", "RainTomorrow"])
+    out = cur.select("station_id", "obs_date", *[F.col(m) for m in measures if m != "RainToday"],
+                     yes_no("RainToday").alias("RainToday"), yes_no("RainTomorrow").alias("label"))
+    return out.where(~any_null(measures + ["label"]))
+
+
+def rain_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-class multinomial logistic model of tomorrow's rain on all rows: coefficients per class and term."""
+    from tabspark.operators.models import logistic_regression
+
+    rows = _model_rows(spark, data_dir, HANDPICKED)
+    fit = logistic_regression(rows, "label", HANDPICKED, c=1.0, family="multinomial")
+    out = []
+    for cls in (0, 1):
+        for j, term in enumerate(HANDPICKED):
+            out.append((cls, term, float(fit.coefficients[cls][j])))
+        out.append((cls, "intercept", float(fit.intercepts[cls])))
+    return spark.createDataFrame(out, "class int, term string, coef double")
+
+
+def _report_model(spark: SparkSession, scored: DataFrame, out_dir: str | None, name: str) -> None:
+    from tabspark.session import checkpoint_root
+    from tabspark.sources.sink import write_run
+
+    out_dir = out_dir or f"{checkpoint_root(spark)}/tabspark-tables"
+    write_run(metrics.accuracy(scored, "label", "prediction"), out_dir, f"{name}_accuracy")
+    write_run(metrics.confusion_matrix(scored, "label", "prediction", classes=[0, 1]), out_dir, f"{name}_confusion")
+
+
+def rain_model_handpicked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Penalised two-class multinomial model of tomorrow's rain; held-out predictions (accuracy and confusion written)."""
+    from tabspark.operators.models import logistic_regression, score_logistic
+    from tabspark.operators.sampling import train_test_split
+
+    rows = _model_rows(spark, data_dir, HANDPICKED)
+    split = train_test_split(rows, ["station_id", "obs_date"], 0.3, 0).checkpoint()
+    fit = logistic_regression(split.where(F.col("side") == "train"), "label", HANDPICKED, c=1.0, family="multinomial")
+    scored = score_logistic(fit, split.where(F.col("side") == "test"), ["station_id", "obs_date", "label"]).checkpoint()
+    _report_model(spark, scored, out_dir, "weather_rain_handpicked")
+    return scored
+
+
+RFE_FEATURES = WEATHER_MEASURES + ["RainToday"]
+
+
+def rain_model_rfe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All-measure rain model: split, oversample the training side, eliminate to 20 features, refit, score."""
+    from tabspark.operators.models import logistic_regression, score_logistic
+    from tabspark.operators.sampling import smote, train_test_split
+    from tabspark.operators.selection import rfe
+    from tabspark.session import checkpoint_root
+    from tabspark.sources.sink import write_run
+
+    rows = _model_rows(spark, data_dir, RFE_FEATURES).withColumn(
+        "row_key", F.concat_ws("|", F.col("station_id").cast("string"), F.col("obs_date").cast("string")))
+    split = train_test_split(rows, ["station_id", "obs_date"], 0.3, 0).checkpoint()
+    train = split.where(F.col("side") == "train").select(
+        "row_key", "label", F.array(*[F.col(c).cast("double") for c in RFE_FEATURES]).alias("features"))
+    balanced = smote(train, "row_key", "label", "features", k=5, seed=0).checkpoint()
+    wide = balanced.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(RFE_FEATURES)])
+    ranking, kept = rfe(wide, "label", RFE_FEATURES, n_select=20, family="multinomial")
+    fit = logistic_regression(wide, "label", kept, c=1.0, family="multinomial")
+    scored = score_logistic(fit, split.where(F.col("side") == "test"), ["station_id", "obs_date", "label"]).checkpoint()
+    write_run(ranking, out_dir or f"{checkpoint_root(spark)}/tabspark-tables", "weather_rain_rfe_ranking")
+    _report_model(spark, scored, out_dir, "weather_rain_rfe")
+    return scored
+
+
+# ------------------------------------------------------------------ ingest
+
+FLAG_COLUMNS = ["RainToday", "RainTomorrow"]
+PERCENT_COLUMNS = ["Humidity9am", "Humidity3pm"]
+EIGHTHS_COLUMNS = ["Cloud9am", "Cloud3pm"]
+
+
+def validate_reports(raw: DataFrame) -> DataFrame:
+    """Parse the day, clean measures and Location, and give each bad row a ``reason`` (NULL when good)."""
+    cleaned = clean_report_columns(raw).withColumn("obs_date", parse_ymd("Date"))
+    reasons = [F.when(F.col("obs_date").isNull(), F.lit("Date"))]
+    reasons += [F.when(F.col(c).isNotNull() & ~F.col(c).isin("Yes", "No"), F.lit(c)) for c in FLAG_COLUMNS]
+    reasons += [F.when((F.col(c) < 0) | (F.col(c) > 100), F.lit(c)) for c in PERCENT_COLUMNS]
+    reasons += [F.when((F.col(c) < 0) | (F.col(c) > 8), F.lit(c)) for c in EIGHTHS_COLUMNS]
+    return cleaned.withColumn("reason", F.nullif(F.concat_ws("; ", *reasons), F.lit("")))
+
+
+INGEST_COLUMNS = ["station_id", "obs_date"] + [c for c in WEATHER_COLUMNS if c not in ("station_id", "Date")] + ["deliveries"]
+
+
+def ingest_reports(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(current, quarantine): one row per station and day - the latest good delivery - and the bad rows."""
+    checked = validate_reports(raw)
+    good = checked.where(F.col("reason").isNull()).drop("reason")
+    bad = checked.where(F.col("reason").isNotNull()).drop("obs_date")
+    rest = [c for c in WEATHER_COLUMNS if c not in ("station_id", "Date", "ingested_at")]
+    # exact copies once: (station, Date text, ingested_at) identifies a delivery
+    latest = good.groupBy("station_id", "obs_date", "Date", "ingested_at").agg(F.max(F.struct(*rest)).alias("__v")) \
+        .groupBy("station_id", "obs_date").agg(
+            F.max(F.struct("ingested_at", "Date", "__v")).alias("__r"), F.count(F.lit(1)).cast("int").alias("deliveries"))
+    current = latest.select("station_id", "obs_date", *[F.col(f"__r.__v.{c}").alias(c) for c in rest],
+                            F.col("__r.ingested_at").alias("ingested_at"), "deliveries")
+    return current.select(*INGEST_COLUMNS), bad
+
+
+def obs_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current-report table and the quarantine as new runs; return the table as written."""
+    from tabspark.session import checkpoint_root
+    from tabspark.sources.sink import write_run
+
+    out_dir = out_dir or f"{checkpoint_root(spark)}/tabspark-tables"
+    current, bad = ingest_reports(read_table(spark, data_dir, "weather_obs"))
+    write_run(bad, out_dir, "weather_obs_quarantine")
+    return spark.read.parquet(write_run(current, out_dir, "weather_obs_current"))
