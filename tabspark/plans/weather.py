@@ -28,11 +28,12 @@ WEATHER_COLUMNS = [f.name for f in WEATHER_OBS.fields]
 CHOSEN_LOCATIONS = ["Port Averlin", "Culvane", "Kelmar", "Ivydale", "Upwell"]
 
 
-def latest_per_day(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def latest_per_day(raw: DataFrame, columns: Sequence[str] | None = None, keep_date: bool = False) -> DataFrame:
     """One row per (station_id, obs_date): the parseable delivery with the latest ingested_at.
 
     Returns station_id, obs_date, ingested_at and ``columns`` (default: all
-    other weather columns except Date), as delivered (no cleaning).
+    other weather columns except Date), as delivered (no cleaning); with
+    ``keep_date`` also the Date text, which breaks ties of ingested_at.
     """
     keep = [c for c in (columns if columns is not None else WEATHER_COLUMNS)
             if c not in ("station_id", "Date", "ingested_at")]
@@ -41,6 +42,7 @@ def latest_per_day(raw: DataFrame, columns: Sequence[str] | None = None) -> Data
     latest = parsed.groupBy("station_id", "obs_date").agg(
         F.max(F.struct("ingested_at", "Date", *keep)).alias("__r"))
     return latest.select("station_id", "obs_date", F.col("__r.ingested_at").alias("ingested_at"),
+                         *([F.col("__r.Date").alias("Date")] if keep_date else []),
                          *[F.col(f"__r.{c}").alias(c) for c in keep])
 
 
