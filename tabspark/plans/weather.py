@@ -225,11 +225,15 @@ def max_temp_within_sd(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather profile as one long table (section, item, value, text_value).
 
-    Every section is computed from the same current-report frame, so the
-    one shuffle that picks current reports is shared by all sections.
+    The current reports (only the seven columns the sections use) are
+    picked once and checkpointed to the shared folder; every section reads
+    that copy, so the shuffle that picks current reports runs once.
     """
+    from tabspark.session import checkpoint_root
+
+    checkpoint_root(spark)
     cols = ["Location", "MinTemp", "MaxTemp", "Rainfall", "Evaporation", "Pressure3pm", "Humidity3pm"]
-    cur = load_current(spark, data_dir, cols)
+    cur = load_current(spark, data_dir, cols).checkpoint()
     s = F.lit(None).cast("string")
     d = F.lit(None).cast("double")
 
