@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns exactly what DuckDB computes over the same tables."""
+"""Each query that has its own SQL statement returns exactly what DuckDB computes over the same tables."""
 
 import os
 
