@@ -25,6 +25,8 @@ from tabspark.functions.tails import normal_two_sided
 from tabspark.session import ship_package
 
 VEC = "__features"
+# up to this many tasks, per-task sums are added on the driver instead of by a grouped sum
+DIRECT_REDUCE_TASKS = 64
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = VEC) -> DataFrame:
@@ -40,19 +42,20 @@ def from_array(df: DataFrame, array_col: str, out: str = VEC) -> DataFrame:
 
 # ------------------------------------------------------------------ logistic models
 
-def _newton_pass(data: DataFrame, cols: list[str], label: str, beta: np.ndarray, intercept: bool,
-                 weight: str | None = None):
+def _newton_pass(data: DataFrame, cols: list[str], label: str, beta: np.ndarray, intercept: bool):
     """One distributed pass: X'WX, X'(mu - y) and the log-likelihood at ``beta``.
 
     Each task reduces its Arrow batches to one (q x q) Hessian, a gradient and
-    a log-likelihood; a grouped sum over the q*q + q + 1 cells combines the
-    tasks, so only model-sized results are shuffled and collected.
+    a log-likelihood.  With many tasks a grouped sum over the q*q + q + 1
+    cells combines them, so only model-sized results are shuffled and
+    collected; with few tasks their arrays are added on the driver directly.
     """
     import pandas as pd
 
     q = len(cols) + (1 if intercept else 0)
     b = np.asarray(beta, dtype="float64")
     safe = [f"c{i}" for i in range(len(cols))]
+    direct = data.rdd.getNumPartitions() <= DIRECT_REDUCE_TASKS
 
     def run(batches):
         hess = np.zeros((q, q))
@@ -72,14 +75,23 @@ def _newton_pass(data: DataFrame, cols: list[str], label: str, beta: np.ndarray,
             hess += (x * wgt[:, None]).T @ x
             ll += float(np.sum(y * z - np.logaddexp(0.0, z)))
         if seen:
-            yield pd.DataFrame({"i": np.arange(q * q + q + 1), "v": np.concatenate([hess.ravel(), grad, [ll]])})
+            vals = np.concatenate([hess.ravel(), grad, [ll]])
+            if direct:
+                yield pd.DataFrame({"v": [vals]})
+            else:
+                yield pd.DataFrame({"i": np.arange(q * q + q + 1), "v": vals})
 
     ship_package(data.sparkSession)
-    rows = data.select(*[quoted(c).cast("double").alias(sc) for c, sc in zip(cols, safe)], F.col(label).cast("double").alias("label")) \
-        .mapInPandas(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+    sel = data.select(*[quoted(c).cast("double").alias(sc) for c, sc in zip(cols, safe)], F.col(label).cast("double").alias("label"))
     v = np.zeros(q * q + q + 1)
-    for i, val in rows:
-        v[i] = val
+    if direct:
+        # one array per task: few enough tasks that their sum fits the driver
+        for (vals,) in sel.mapInPandas(run, "v array<double>").collect():
+            v += np.asarray(vals)
+    else:
+        rows = sel.mapInPandas(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+        for i, val in rows:
+            v[i] = val
     return v[: q * q].reshape(q, q), v[q * q: q * q + q], float(v[-1])
 
 
@@ -165,7 +177,7 @@ class LogisticFit:
 
 
 def logistic_regression(df: DataFrame, label: str, features: Sequence[str], c: float = 1.0,
-                        family: str = "binomial", init: np.ndarray | None = None) -> LogisticFit:
+                        family: str = "binomial", init: np.ndarray | None = None, tol: float = 1e-9) -> LogisticFit:
     """Logistic regression with intercept minimising sum(log-loss) + |w|^2 / (2 c) on raw features.
 
     ``family='multinomial'`` fits one coefficient row per class (two classes)
@@ -174,7 +186,7 @@ def logistic_regression(df: DataFrame, label: str, features: Sequence[str], c: f
     """
     features = list(features)
     l2 = 1.0 / c if family == "binomial" else 0.5 / c
-    res = newton_logistic(df, features, label, l2=l2, intercept=True, init=init)
+    res = newton_logistic(df, features, label, l2=l2, intercept=True, init=init, tol=tol)
     w, b = res.beta[:-1], res.beta[-1]
     if family == "binomial":
         return LogisticFit(features, w[None, :], np.array([b]), family, res.converged)
