@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tabspark.llm.pretokens import id_column
 from tabspark.llm.vocabulary import library_encoder, read_vocabulary, vocabulary_path
@@ -49,7 +50,7 @@ def write_token_table(df: DataFrame, path: str, vocabulary_file: str, key: str =
      .option("parquet.enable.dictionary#ids.list.element", "true").option("compression", "zstd").parquet(path))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_checksum(ids: pa.Array) -> pa.Array:
     """CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
     ends = ids.offsets.to_numpy()
