@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.pretokens import TextEncoder, binary_array, id_column, ragged_take
+from tabspark.llm.pretokens import TextEncoder, id_column
 from tabspark.llm.vocabulary import BYTE_CHARS, read_vocabulary, split_style, vocabulary_path
 from tabspark.session import ship_package
 
@@ -125,15 +125,14 @@ class MergeAutomaton:
 
 
 @lru_cache(maxsize=2)
-def _automaton(vocabulary: str) -> tuple[MergeAutomaton, TextEncoder, np.ndarray, np.ndarray]:
+def _automaton(vocabulary: str) -> tuple[MergeAutomaton, TextEncoder]:
     automaton = MergeAutomaton(vocabulary)
     keep_space, lower = split_style(json.loads(vocabulary))
     if lower:
         raise ValueError("only vocabularies that keep a text as it is can be decoded to it")
     encoder = TextEncoder(lambda pieces: [automaton.encode(p.encode()) for p in pieces],
                           lambda text: automaton.encode_text(text, encoder), list(automaton.special), keep_space)
-    size = np.array(list(map(len, automaton.labels)), np.int64)
-    return automaton, encoder, np.frombuffer(b"".join(automaton.labels), np.uint8), np.concatenate([[0], np.cumsum(size)])
+    return automaton, encoder
 
 
 def encode_texts(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -161,16 +160,12 @@ def decode_ids(df: DataFrame, vocabulary_file: str, ids: str = "ids", text: str
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        _, _, labels, at = _automaton(vocabulary.value)
-        column = column.fill_null(b"")
-        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
-        tokens = np.frombuffer(column.buffers()[2] or b"", "<u4", count=(ends[-1] - ends[0]) // 4, offset=ends[0])
-        out, total = ragged_take(labels, at[tokens], np.diff(at)[tokens])
-        made = binary_array(out, total[(ends - ends[0]) // 4])
+        label = _automaton(vocabulary.value)[0].labels.__getitem__
+        made = [b"".join(map(label, np.frombuffer(x.as_buffer(), "<u4").tolist())) if x.is_valid else b"" for x in column]
         try:
-            return made.cast(pa.string())
+            return pa.array(made, pa.binary()).cast(pa.string())
         except pa.ArrowInvalid:  # ids that don't spell whole characters
-            return pa.array([x.as_py().decode("utf-8", "replace") for x in made], pa.string())
+            return pa.array([x.decode("utf-8", "replace") for x in made], pa.string())
 
     return df.withColumn(text, decode(F.col(ids)))
 

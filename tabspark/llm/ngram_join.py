@@ -60,22 +60,19 @@ def _needed(n, percent: int):
     return -(-n * percent // 100)
 
 
-def _sharing_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Keys of documents that share enough of their first n-grams with others (step 1)."""
-    blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _shared_counts(rows: DataFrame, first_grams, blocks: int) -> DataFrame:
+    """(key, shared): how many of each row's columns some other row has too, a product with ones in column blocks.
 
+    ``first_grams`` turns an Arrow column into one array of hashes per row.
+    Within a block 32 bits of a hash stand for it, so a count can be too high
+    but never too low.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy(zero_copy_only=False)
-            parts, rows = [], []
-            for key, grams in zip(keys, ngram_sets(batch.column(1), size)):
-                n = len(grams)
-                first = grams[: n - _needed(n, percent) + max(1, int(n * SHARED_PART))]
-                parts.append(first)
-                rows.append(np.full(len(first), key, np.int64))
+            parts = list(first_grams(batch.column(1)))
             if not parts:
                 continue
-            grams, rows = np.concatenate(parts), np.concatenate(rows)
+            grams, rows = np.concatenate(parts), np.repeat(batch.column(0).to_numpy(), [len(x) for x in parts])
             block = (mix(grams) % np.uint64(blocks)).astype(np.int32)
             order = np.argsort(block, kind="stable")
             edge = np.searchsorted(block[order], np.arange(blocks + 1))
@@ -98,10 +95,19 @@ def _sharing_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
         key, n = np.unique(keys[shared], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "shared"])
 
-    sent = docs.select("key", "text").mapInArrow(emit, "block int, grams binary, keys binary")
+    sent = rows.mapInArrow(emit, "block int, grams binary, keys binary")
     return sent.repartitionById(blocks, F.col("block")).mapInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
 
 
+def _sharing_documents(docs: DataFrame, size: int, percent: int, blocks: int) -> DataFrame:
+    """How many of its first n-grams each document shares with others (step 1)."""
+    def first(texts: pa.Array) -> Iterator[np.ndarray]:
+        for grams in ngram_sets(texts, size):
+            yield grams[: len(grams) - _needed(len(grams), percent) + max(1, int(len(grams) * SHARED_PART))]
+
+    return _shared_counts(docs.select("key", "text"), first, blocks)
+
+
 def _sets(docs: DataFrame, sharing: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, n, digest, grams): grams only for documents that can have a link."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +185,9 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int):
-    """Whether sizes and the places of a common n-gram let two rows reach the similarity."""
+    """Whether sizes, shared n-grams and the places of a common one let two rows reach the similarity."""
     n_a, n_b, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    most = F.least(n_a - i, n_b - j) + F.least(i, j)
+    most = F.least(F.least(n_a - i, n_b - j) + F.least(i, j), f"{a}.shared", f"{b}.shared")
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * most >= percent * (n_a + n_b))
 
 
@@ -197,23 +203,27 @@ def linked_groups(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     spark = df.sparkSession
     ship_package(spark)
     docs = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    sharing = _sharing_documents(docs.where("key is not null"), size, percent)
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sharing = _sharing_documents(docs.where("key is not null"), size, percent, blocks)
     every = stored(_sets(docs, sharing, size, percent), "ngram-sets")
     able = every.where("digest is not null and key is not null")
     # equal sets are one node, named after their smallest key
     nodes = stored(able.groupBy("digest").agg(F.min("key").alias("key")), "ngram-nodes")
     sets = stored(able.join(nodes.select("key"), "key", "left_semi").dropDuplicates(["key"]).select("key", "n", "grams"), "ngram-nodes")
-    rows = stored(_rows(sets, percent), "ngram-rows")
-
-    first = rows.groupBy("gram").agg(F.min_by(F.struct("key", "n", "place"), "key").alias("f"), F.count("*").alias("held")).where("held > 1").select("gram", "f.*")
-    star = rows.alias("x").join(first.alias("f"), "gram").where((F.col("x.key") != F.col("f.key")) & _possible("x", "f", percent))
-    settled = stored(_measured(star.select(F.col("f.key").alias("a"), F.col("x.key").alias("b")).distinct(), sets), "ngram-pairs")
+    whole = _shared_counts(sets.select("key", "grams"), lambda column: (np.frombuffer(x.as_buffer(), np.uint64) for x in column), blocks)
+    rows = stored(_rows(sets, percent).join(whole, "key").where(100 * F.col("shared") >= percent * F.col("n")), "ngram-rows")
+
+    # the row with the fewest n-grams of its own is most like the original of a group of copies
+    first = rows.groupBy("gram").agg(F.min_by(F.struct(F.col("key").alias("a"), F.col("n").alias("n_a")), F.struct(F.col("n") - F.col("shared"), "key")).alias("f"), F.count("*").alias("held"))
+    first = stored(first.where("held > 1").select("gram", "f.a", "f.n_a"), "ngram-firsts")
+    star = rows.join(first, "gram").where((F.col("key") != F.col("a")) & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
+    settled = stored(_measured(star.select("a", F.col("key").alias("b")).distinct(), sets), "ngram-pairs")
     is_link = F.col("overlap") * 100 >= F.col("united") * percent
     groups = connected_components(settled.where(is_link), "a", "b")
 
     grouped = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("key").alias("a")).where("low < high")
-    open_rows = stored(grouped.join(mixed.select("gram", "a"), "gram").join(settled.select("a", F.col("b").alias("key"), "distance"), ["a", "key"], "left")
+    mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    open_rows = stored(grouped.join(mixed.select("gram"), "gram").join(first.select("gram", "a"), "gram").join(settled.select("a", F.col("b").alias("key"), "distance"), ["a", "key"], "left")
                        .withColumn("distance", F.when(F.col("a") == F.col("key"), 0.0).otherwise(F.col("distance"))), "ngram-rows")
     apart = F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - percent / 100 + 1e-9
     rest = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") < F.col("y.key"))
