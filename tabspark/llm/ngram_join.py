@@ -12,17 +12,18 @@ from the documents' sizes say which parts of it can be left out:
 2. The rest is ordered by frequency, rare n-grams first, and the same bound
    with m = 1 gives short rows.  In each column one document is paired with
    all others, which settles most groups of copies without all their pairs.
-3. Columns that still hold more than one group give the remaining pairs.
-   Sizes, places in the rows and known distances (Jaccard distance obeys the
-   triangle inequality) rule out most of them.
+3. Where columns still hold more than one group, the documents paired with the
+   same one are multiplied with each other in square blocks.  Only links
+   between different groups leave a block.
 
-Overlaps of the pairs that are left are counted over the whole rows, so no
-link is lost and none is wrong.
+Overlaps are always counted over the whole rows, so no link between groups is
+lost and none is wrong.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ from tabspark.session import ship_package
 SHARED_PART = 0.08
 # N-grams whose frequency is looked at for the order of step 2; more only saves time.
 FREQUENT_NGRAMS = 50_000
+# Rows and columns of the products of step 3.
+PRODUCT_ROWS = 512
+PRODUCT_COLUMNS = 4096
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -93,10 +97,22 @@ def _shared_counts(rows: DataFrame, first_grams, blocks: int) -> DataFrame:
         same = grams[1:] == grams[:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
         key, n = np.unique(keys[shared], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "shared"])
+        block = (mix(key.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+        order = np.argsort(block, kind="stable")
+        edge = np.searchsorted(block[order], np.arange(blocks + 1))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks, dtype=np.int32)), binary_array(n[order].astype("<u4"), edge * 4), binary_array(key[order], edge * 8)], ["block", "grams", "keys"])
 
-    sent = rows.mapInArrow(emit, "block int, grams binary, keys binary")
-    return sent.repartitionById(blocks, F.col("block")).mapInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, keys = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for batch in batches:
+            counts += [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
+            keys += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2)]
+        key, which = np.unique(np.concatenate(keys), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.bincount(which, np.concatenate(counts), len(key)).astype(np.int64))], ["key", "shared"])
+
+    packed = "block int, grams binary, keys binary"
+    counted = rows.mapInArrow(emit, packed).repartitionById(blocks, F.col("block")).mapInArrow(count, packed)
+    return counted.repartitionById(blocks, F.col("block")).mapInArrow(add, "key long, shared long")
 
 
 def _sharing_documents(docs: DataFrame, size: int, percent: int, blocks: int) -> DataFrame:
@@ -140,28 +156,25 @@ def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rows(sets: DataFrame, percent: int) -> DataFrame:
-    """(gram, key, n, place): the first n-grams of each set, rare ones first (step 2)."""
+    """(gram, key, n): the first n-grams of each set, rare ones first (step 2)."""
     frequent = sets.sparkSession.sparkContext.broadcast(_frequent(sets))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, count = frequent.value
         for batch in batches:
-            out, sizes, n = [], [], []
+            out, n = [], []
             for x in batch.column(1):
                 grams = np.frombuffer(x.as_buffer(), np.uint64)
                 if len(gram):
                     at = np.minimum(np.searchsorted(gram, grams), len(gram) - 1)
                     grams = grams[np.argsort(np.where(gram[at] == grams, count[at], 0), kind="stable")]
                 out.append(grams[: len(grams) - _needed(len(grams), percent) + 1])
-                sizes.append(len(out[-1]))
                 n.append(len(grams))
             if out:
-                sizes = np.array(sizes)
-                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)),
-                                                  pa.array(np.repeat(np.array(n), sizes)), pa.array(place)], ["gram", "key", "n", "place"])
+                sizes = [len(x) for x in out]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(batch.column(0).to_numpy(), sizes)), pa.array(np.repeat(np.array(n), sizes))], ["gram", "key", "n"])
 
-    return sets.select("key", "grams").mapInArrow(emit, "gram long, key long, n long, place long")
+    return sets.select("key", "grams").mapInArrow(emit, "gram long, key long, n long")
 
 
 @F.arrow_udf(LongType())
@@ -177,18 +190,64 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the overlap and the distance of each pair (a, b)."""
+    """Add the sizes of the intersection and the union of each pair (a, b)."""
     side = lambda x: sets.select(F.col("key").alias(x), F.col("grams").alias("grams_" + x), F.col("n").alias("n_" + x))
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("overlap", overlap("grams_a", "grams_b"))
     union = F.col("n_a") + F.col("n_b") - F.col("overlap")
-    return both.select("a", "b", "overlap", union.alias("united"), (1 - F.col("overlap") / union).alias("distance"))
-
-
-def _possible(a: str, b: str, percent: int):
-    """Whether sizes, shared n-grams and the places of a common one let two rows reach the similarity."""
-    n_a, n_b, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    most = F.least(F.least(n_a - i, n_b - j) + F.least(i, j), f"{a}.shared", f"{b}.shared")
-    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & ((100 + percent) * most >= percent * (n_a + n_b))
+    return both.select("a", "b", "overlap", union.alias("united"))
+
+
+def group_overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Overlaps of all pairs of a few sets: the product of their incidence matrix with itself, a block of columns at a time."""
+    if len(sets) == 2:
+        both = len(np.intersect1d(*sets, assume_unique=True))
+        return np.array([[len(sets[0]), both], [both, len(sets[1])]], np.float32)
+    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held[column] > 1
+    row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)), np.float32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    for at in range(0, columns, PRODUCT_COLUMNS):
+        lo, hi = np.searchsorted(column, [at, at + PRODUCT_COLUMNS])
+        part = np.zeros((len(sets), min(PRODUCT_COLUMNS, columns - at)), np.float32)
+        part[row[lo:hi], column[lo:hi] - at] = 1
+        out += part @ part.T
+    return out
+
+
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one ``lead`` but different components.
+
+    The members of a lead are dealt into blocks of about PRODUCT_ROWS, and
+    each pair of blocks is a task's product.  Only links leave it.
+    """
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def product(rows: list[tuple]) -> list[tuple[int, int]]:
+        key, part = np.array([r[3] for r in rows]), np.array([r[4] for r in rows])
+        if (part == part[0]).all():
+            return []
+        grams = [np.frombuffer(r[5], np.uint64) for r in rows]
+        n = np.array([len(x) for x in grams])
+        overlaps = group_overlaps(grams)
+        linked = (100 * overlaps >= percent * (n[:, None] + n[None, :] - overlaps)) & (part[:, None] != part[None, :])
+        a, b = np.nonzero(np.triu(linked))
+        return list(zip(key[a].tolist(), key[b].tolist()))
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found = [pair for _, block in groupby(rows, lambda r: r[:3]) for pair in product(list(block))]
+        yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], schema=schema)
+
+    blocks = members.groupBy("lead").agg(F.ceil(F.count("*") / PRODUCT_ROWS).cast("int").alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    own = F.pmod(F.xxhash64("key"), "blocks").cast("int")
+    dealt = members.join(blocks.select("lead", "blocks"), "lead").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "key", "component")
+    filled = dealt.join(sets.select("key", "grams"), "key").select("lead", "i", "j", "key", "component", "grams")
+    return filled.repartition("lead", "i", "j").sortWithinPartitions("lead", "i", "j").mapInArrow(links, "a long, b long")
 
 
 def linked_groups(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -221,15 +280,11 @@ def linked_groups(df: DataFrame, key: str = "doc_id", text: str = "text", size:
     is_link = F.col("overlap") * 100 >= F.col("united") * percent
     groups = connected_components(settled.where(is_link), "a", "b")
 
-    grouped = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    grouped = rows.select("gram", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     mixed = grouped.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stored(grouped.join(mixed.select("gram"), "gram").join(first.select("gram", "a"), "gram").join(settled.select("a", F.col("b").alias("key"), "distance"), ["a", "key"], "left")
-                       .withColumn("distance", F.when(F.col("a") == F.col("key"), 0.0).otherwise(F.col("distance"))), "ngram-rows")
-    apart = F.abs(F.col("x.distance") - F.col("y.distance")) > 1 - percent / 100 + 1e-9
-    rest = (open_rows.alias("x").join(open_rows.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") < F.col("y.key"))
-                                      & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", percent) & ~F.coalesce(apart, F.lit(False)))
-            .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct().join(settled.select("a", "b"), ["a", "b"], "left_anti"))
-    links = settled.where(is_link).select("a", "b").unionByName(_measured(rest, sets).where(is_link).select("a", "b"))
+    leads = first.join(mixed, "gram", "left_semi").select("gram", F.col("a").alias("lead"))
+    members = stored(grouped.join(leads, "gram").where("key != lead").select("lead", "key", "component").distinct(), "ngram-members")
+    links = settled.where(is_link).select("a", "b").unionByName(_links_between_groups(members, sets, percent))
     groups = connected_components(links, "a", "b")
 
     named = nodes.join(groups.withColumnRenamed("node", "key"), "key", "left").select("digest", F.coalesce("component", "key").alias("component"))
