@@ -17,8 +17,9 @@ from tabspark.functions.columns import quoted
 from tabspark.session import ship_package
 
 
-def _r(sxy: Column, sxx: Column, syy: Column, n: Column) -> Column:
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
+def _r(sxy: Column, sxx: Column, syy: Column, varies: Column) -> Column:
+    """``varies`` comes from the values' ranges: rounded sums of squares can be just above zero for a constant."""
+    ok = varies & (sxx > 0) & (syy > 0)
     r = sxy / F.sqrt(sxx * syy)
     return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
@@ -27,8 +28,11 @@ def pearson_corr(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: ``n`` rows where both are present and their correlation ``r``."""
     a, b = quoted(x).cast("double"), quoted(y).cast("double")
     stats = df.agg(F.regr_count(b, a).alias("n"), F.regr_sxy(b, a).alias("sxy"),
-                   F.regr_sxx(b, a).alias("sxx"), F.regr_syy(b, a).alias("syy"))
-    return stats.select(F.col("n").cast("long").alias("n"), _r(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("n")).alias("r"))
+                   F.regr_sxx(b, a).alias("sxx"), F.regr_syy(b, a).alias("syy"),
+                   *[f(F.when(other.isNotNull(), v)).alias(name) for v, other, name, f in
+                     ((a, b, "lo_a", F.min), (a, b, "hi_a", F.max), (b, a, "lo_b", F.min), (b, a, "hi_b", F.max))])
+    varies = F.coalesce((F.col("lo_a") < F.col("hi_a")) & (F.col("lo_b") < F.col("hi_b")), F.lit(False))
+    return stats.select(F.col("n").cast("long").alias("n"), _r(F.col("sxy"), F.col("sxx"), F.col("syy"), varies).alias("r"))
 
 
 def _moment_cells(names: list[str]):
@@ -40,6 +44,7 @@ def _moment_cells(names: list[str]):
 
     def run(batches):
         acc = None
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[names].to_numpy(dtype="float64")
             present = ~np.isnan(x)
@@ -47,10 +52,14 @@ def _moment_cells(names: list[str]):
             m = present.astype("float64")
             block = np.stack([m.T @ m, z.T @ m, (z * z).T @ m, z.T @ z])
             acc = block if acc is None else acc + block
+            for b in range(k):  # range of each column over the rows where b is present
+                both = present & present[:, [b]]
+                low[:, b] = np.minimum(low[:, b], np.where(both, x, np.inf).min(0, initial=np.inf))
+                high[:, b] = np.maximum(high[:, b], np.where(both, x, -np.inf).max(0, initial=-np.inf))
         if acc is not None:
             a, b = np.divmod(np.arange(k * k), k)
             yield pd.DataFrame({"a": a, "b": b, "n": acc[0].ravel(), "s": acc[1].ravel(),
-                                "ss": acc[2].ravel(), "sab": acc[3].ravel()})
+                                "ss": acc[2].ravel(), "sab": acc[3].ravel(), "low": low.ravel(), "high": high.ravel()})
 
     return run
 
@@ -73,22 +82,25 @@ def corr_matrix(df: DataFrame, cols: Sequence[str], exprs: dict[str, Column] | N
     centred = df.select(*[(val[c] - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(safe[i])
                           for i, c in enumerate(cols)])
     ship_package(df.sparkSession)
-    cells = centred.mapInPandas(_moment_cells(safe), "a int, b int, n double, s double, ss double, sab double") \
-        .groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.sum("sab").alias("sab"))
+    cells = centred.mapInPandas(_moment_cells(safe), "a int, b int, n double, s double, ss double, sab double, low double, high double") \
+        .groupBy("a", "b").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"), F.sum("sab").alias("sab"),
+                                F.min("low").alias("low"), F.max("high").alias("high"))
     spark = df.sparkSession
     k = len(cols)
     names = spark.createDataFrame([(i, j, cols[i], cols[j]) for i in range(k) for j in range(i, k)],
                                   "a int, b int, var_a string, var_b string")
     # ab holds the moments of a over rows where b is present; ba the moments of b
-    ab = cells.select("a", "b", "n", F.col("s").alias("sx"), F.col("ss").alias("sxx"), F.col("sab").alias("sxy"))
-    ba = cells.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("s").alias("sy"), F.col("ss").alias("syy"))
+    ab = cells.select("a", "b", "n", F.col("s").alias("sx"), F.col("ss").alias("sxx"), F.col("sab").alias("sxy"),
+                      (F.col("low") < F.col("high")).alias("varies_a"))
+    ba = cells.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("s").alias("sy"), F.col("ss").alias("syy"),
+                      (F.col("low") < F.col("high")).alias("varies_b"))
     # one row per pair of variables: a size fixed by the column list
     st = F.broadcast(names).join(ab, ["a", "b"], "left").join(ba, ["a", "b"], "left")
     n = F.coalesce(F.col("n"), F.lit(0.0))
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.greatest(F.col("sxx") - F.col("sx") * F.col("sx") / n, F.lit(0.0))
     cyy = F.greatest(F.col("syy") - F.col("sy") * F.col("sy") / n, F.lit(0.0))
-    half = st.select("var_a", "var_b", n.cast("long").alias("n"), _r(cxy, cxx, cyy, n).alias("r"))
+    half = st.select("var_a", "var_b", n.cast("long").alias("n"), _r(cxy, cxx, cyy, F.coalesce(F.col("varies_a") & F.col("varies_b"), F.lit(False))).alias("r"))
     mirror = half.where(F.col("var_a") != F.col("var_b")).select(
         F.col("var_b").alias("var_a"), F.col("var_a").alias("var_b"), "n", "r")
     return half.unionByName(mirror)

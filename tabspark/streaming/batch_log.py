@@ -1,14 +1,16 @@
 """An append-only log of micro-batch outputs that tolerates replays.
 
 ``foreachBatch`` may run a batch again after a failure.  Each batch writes
-into ``<root>/batch=<id>/attempt-<uuid>`` through Spark's commit protocol;
+into ``<root>/batch=<query>-<id>/attempt-<uuid>`` through Spark's commit protocol;
 a batch that already has a finished attempt is not written again, and
-readers take exactly one finished attempt per batch.  Nothing is ever
+readers take exactly one finished attempt per batch.  Batches are numbered
+by query, so a second query, or one with a new checkpoint, adds to the log.  Nothing is ever
 overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +35,14 @@ def _finished_attempt(spark: SparkSession, batch_dir: str) -> str | None:
     return None
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The identity that a streaming query keeps in its checkpoint folder from its first start on."""
+    return json.loads(spark.read.text(f"{checkpoint_dir.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def write_batch(df: DataFrame, root: str, query: str, batch_id: int) -> None:
     spark = df.sparkSession
-    batch_dir = f"{root.rstrip('/')}/batch={batch_id:012d}"
+    batch_dir = f"{root.rstrip('/')}/batch={query}-{batch_id:012d}"
     if _finished_attempt(spark, batch_dir) is not None:
         return
     df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt-{uuid.uuid4().hex}")

@@ -9,32 +9,21 @@ is written to a replay-safe batch log (see ``batch_log``).
   batch appends its newest version of every key it touched to a change log;
   the current table is the latest version per key over that log
   (merge on read).  Reports whose Date does not parse are set aside.
-* ``run_month_totals`` maintains n_reports, total_rain and rain_days per
-  location and month.  A stateful operator keyed by station and day keeps
-  the contribution of the current version; when a later delivery replaces
-  it, the operator emits a retraction of the old contribution and the new
-  one, so totals reflect corrections without recomputing anything.  State
-  of a day is dropped once the event-time watermark has moved past the
-  longest lateness allowed.
+* ``run_month_totals`` keeps the same kind of log with only the columns that
+  rainfall totals need; ``month_totals`` adds up the latest versions.  A
+  correction counts however late it comes.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabspark.functions.columns import parse_ymd
 from tabspark.plans.weather import WEATHER_COLUMNS, clean_report_columns, latest_per_day
-from tabspark.session import ship_package
 from tabspark.sources.tables import WEATHER_OBS
-from tabspark.streaming.batch_log import read_log, write_batch
-
-# reports arrive at most this long after their day; state is kept a little longer
-MAX_LATENESS_DAYS = 300
-STATE_DAYS = 400
+from tabspark.streaming.batch_log import query_id, read_log, write_batch
 
 CHANGE_COLUMNS = ["station_id", "obs_date"] + [c for c in WEATHER_COLUMNS if c not in ("station_id",)]
 CURRENT_COLUMNS = ["station_id", "obs_date"] + [c for c in WEATHER_COLUMNS if c not in ("station_id", "Date")]
@@ -58,11 +47,12 @@ def run_upsert(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint
     """Process every delivery available now, then stop (restartable from ``checkpoint_dir``)."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        query = query_id(spark, checkpoint_dir)
         parsed = df.withColumn("obs_date", parse_ymd("Date"))
-        write_batch(parsed.where(F.col("obs_date").isNull()).drop("obs_date"), f"{table_dir}/set_aside", batch_id)
+        write_batch(parsed.where(F.col("obs_date").isNull()).drop("obs_date"), f"{table_dir}/set_aside", query, batch_id)
         latest = latest_per_day(df, keep_date=True)
         changes = clean_report_columns(latest)
-        write_batch(changes.select(*CHANGE_COLUMNS), f"{table_dir}/changes", batch_id)
+        write_batch(changes.select(*CHANGE_COLUMNS), f"{table_dir}/changes", query, batch_id)
 
     q = (delivery_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(batch)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
@@ -79,69 +69,31 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ monthly totals
 
-DELTA_SCHEMA = "Location string, month string, d_n long, d_rain double, d_days long"
-STATE_SCHEMA = "ingested_us long, date_text string, location string, month string, rain double, rainy long"
-
-
-def _contribution_updates(key, batches, state):
-    """Per station and day: emit (-old, +new) contributions when a later delivery arrives."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    frames = [b for b in batches]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf["ing"] = pdf["ingested_at"].astype("datetime64[us]").astype("int64")
-    best = pdf.sort_values(["ing", "Date"]).iloc[-1]
-    new = (int(best["ing"]), str(best["Date"]))
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= new:
-        return
-    rain = best["Rainfall"]
-    rain = 0.0 if pd.isna(rain) else float(rain)
-    rainy = 1 if best["RainToday"] == "Yes" else 0
-    out = []
-    if old is not None:
-        out.append((old[2], old[3], -1, -float(old[4]), -int(old[5])))
-    out.append((best["Location"], best["month"], 1, rain, rainy))
-    state.update((new[0], new[1], best["Location"], best["month"], rain, rainy))
-    expire = int(best["event_ms"]) + STATE_DAYS * 86_400_000
-    state.setTimeoutTimestamp(max(expire, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(out, columns=["Location", "month", "d_n", "d_rain", "d_days"])
+RAIN_COLUMNS = ["Location", "Rainfall", "RainToday"]
+RAIN_SCHEMA = "station_id long, obs_date date, Date string, ingested_at timestamp_ntz, Location string, Rainfall double, RainToday string"
 
 
 def run_month_totals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                      files_per_batch: int | None = 1) -> None:
-    """Maintain monthly totals per location from every delivery available now, then stop."""
-    ship_package(spark)
-    src = delivery_stream(spark, landing_dir, files_per_batch)
-    cleaned = clean_report_columns(src.select("station_id", "Date", "ingested_at", "Location", "Rainfall", "RainToday"))
-    parsed = cleaned.withColumn("obs_date", parse_ymd("Date")).where(F.col("obs_date").isNotNull()).select(
-        "station_id", "obs_date", "Date", "ingested_at", "Location", "Rainfall", "RainToday",
-        F.date_format("obs_date", "yyyy-MM").alias("month"),
-        F.col("obs_date").cast("timestamp").alias("event_ts"),
-        (F.unix_timestamp(F.col("obs_date").cast("timestamp")) * 1000).alias("event_ms"))
-    deltas = (parsed.withWatermark("event_ts", f"{MAX_LATENESS_DAYS + 1} days")
-              .groupBy("station_id", "obs_date")
-              .applyInPandasWithState(_contribution_updates, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.EventTimeTimeout))
+    """Log what every delivery available now says about rainfall, then stop."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        summed = df.groupBy("Location", "month").agg(F.sum("d_n").alias("d_n"), F.sum("d_rain").alias("d_rain"),
-                                                     F.sum("d_days").alias("d_days"))
-        write_batch(summed, f"{table_dir}/month_deltas", batch_id)
+        latest = df.groupBy("station_id", "obs_date").agg(F.max(F.struct("ingested_at", "Date", *RAIN_COLUMNS)).alias("r"))
+        write_batch(latest.select("station_id", "obs_date", "r.*"), f"{table_dir}/rain", query_id(spark, checkpoint_dir), batch_id)
 
-    q = (deltas.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
+    src = delivery_stream(spark, landing_dir, files_per_batch)
+    cleaned = clean_report_columns(src.select("station_id", "Date", "ingested_at", *RAIN_COLUMNS))
+    parsed = cleaned.withColumn("obs_date", parse_ymd("Date")).where(F.col("obs_date").isNotNull())
+    q = (parsed.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def month_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Monthly totals per location: the sum of all contribution changes so far."""
-    log = read_log(spark, f"{table_dir}/month_deltas", T.StructType.fromDDL(DELTA_SCHEMA))
-    out = log.groupBy("Location", "month").agg(F.sum("d_n").alias("n_reports"), F.sum("d_rain").alias("total_rain"),
-                                               F.sum("d_days").alias("rain_days"))
-    return out.where(F.col("n_reports") > 0).select("Location", "month", F.col("n_reports").cast("long"),
-                                                    F.round("total_rain", 6).alias("total_rain"),
-                                                    F.col("rain_days").cast("long"))
+    """Reports, rainfall and rainy days per location and month, over the latest report of each station and day."""
+    schema = T.StructType([WEATHER_OBS[f.name] if f.name == "ingested_at" else f for f in T.StructType.fromDDL(RAIN_SCHEMA)])
+    log = read_log(spark, f"{table_dir}/rain", schema)
+    latest = log.groupBy("station_id", "obs_date").agg(F.max(F.struct("ingested_at", "Date", *RAIN_COLUMNS)).alias("r")).select("obs_date", "r.*")
+    return latest.groupBy("Location", F.date_format("obs_date", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("n_reports"), F.round(F.coalesce(F.sum("Rainfall"), F.lit(0.0)), 6).alias("total_rain"),
+        F.count_if(F.col("RainToday") == "Yes").alias("rain_days"))

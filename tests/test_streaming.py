@@ -79,3 +79,19 @@ def test_month_totals_once_and_restarted(spark, scratch):
     _stage(spark, rows[half:], f"{b}/landing", 2)
     ws.run_month_totals(spark, f"{b}/landing", f"{b}/t", f"{b}/ck")
     assert sorted(map(str, ws.month_totals(spark, f"{b}/t").collect())) == want
+
+
+def test_late_correction_and_second_source_count(spark, scratch):
+    """A correction 314 days late, after later batches, and deliveries read under a new checkpoint; rows are made up."""
+    day = dt.datetime(2016, 1, 5)
+    first = _report(station_id=1, Date="2016-01-05", Location="Upwell", Rainfall=1.0, RainToday="Yes", ingested_at=day)
+    later = _report(station_id=1, Date="2017-02-01", Location="Upwell", Rainfall=2.0, RainToday="Yes", ingested_at=dt.datetime(2017, 2, 2))
+    fixed = _report(station_id=1, Date="2016-01-05", Location="Upwell", Rainfall=50.0, RainToday="Yes", ingested_at=day + dt.timedelta(days=314))
+    other = _report(station_id=2, Date="2016-01-05", Location="Kelmar", Rainfall=3.0, RainToday="Yes", ingested_at=day)
+    for row in (first, later, fixed):
+        _stage(spark, [row], f"{scratch}/landing", 1)
+        ws.run_month_totals(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/ck")
+    _stage(spark, [other], f"{scratch}/other", 1)
+    ws.run_month_totals(spark, f"{scratch}/other", f"{scratch}/t", f"{scratch}/ck2")
+    got = {(r["Location"], r["month"]): r["total_rain"] for r in ws.month_totals(spark, f"{scratch}/t").collect()}
+    assert got == {("Upwell", "2016-01"): 50.0, ("Upwell", "2017-02"): 2.0, ("Kelmar", "2016-01"): 3.0}
