@@ -218,11 +218,14 @@ def find_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", result:
 def redact_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replace each secret in ``text`` by ``mark``; rows and other columns stay as they are."""
     found = find_secrets(df, weights, text, "__secrets")
-    # from the last to the first, so earlier places keep their meaning; a span inside another goes with it
-    cut = F.aggregate(
-        F.reverse("__secrets"), F.struct(F.col(text).alias("body"), F.length(text).cast("long").alias("until")),
-        lambda s, x: F.struct(F.concat(F.substr(s["body"], F.lit(1), x["start"].cast("int")), F.lit(mark), F.substr(s["body"], (F.greatest(F.least(x["end"], s["until"]), x["start"]) + 1).cast("int"))).alias("body"), x["start"].alias("until")))
-    return found.withColumn(text, F.when(F.size("__secrets") > 0, cut["body"]).otherwise(F.col(text))).drop("__secrets")
+    # text up to ``at`` is done; a span that starts before it belongs to the secret already marked
+    piece = lambda lo, hi: F.substr(F.col(text), (lo + 1).cast("int"), (hi - lo).cast("int"))
+    step = lambda s, x: F.struct(
+        F.when(x["start"] >= s["at"], F.concat(s["done"], piece(s["at"], x["start"]), F.lit(mark))).otherwise(s["done"]).alias("done"),
+        F.greatest(s["at"], x["end"]).alias("at"))
+    clean = F.aggregate("__secrets", F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")), step,
+                        lambda s: F.concat(s["done"], piece(s["at"], F.length(text).cast("long"))))
+    return found.withColumn(text, F.when(F.size("__secrets") > 0, clean).otherwise(F.col(text))).drop("__secrets")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
