@@ -1,9 +1,10 @@
 """Removing passages that occur more than once anywhere in a table of texts.
 
-A passage is a window of consecutive words.  Each window is looked up where
-all its copies must be: the least hash among its short word runs is the same
-in every copy, so it names the block that the window is sent to.  Neighbouring
-windows mostly share that run and travel together.
+A repeated passage is a window of consecutive words that occurs twice.  All
+copies of a window have to meet in one shard: the least hash among its short
+word runs is the same in every copy, so it names the shard.  Neighbouring
+windows mostly share that run and travel together as one passage.  Each shard
+builds a compressed full-text index over its passages and searches it for them.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.llm.pretokens import binary_array, ragged_take
+from tabspark.llm.word_index import repeated_windows
 from tabspark.llm.words import mix, windows, word_hashes
 from tabspark.session import ship_package
 
 ANCHOR_WORDS = 4
-_HASH_BYTES = 5  # of a window, beside 32 bits of its anchor
+INDEX_WORDS = 1 << 20  # an index is closed at the first new anchor after so many words
 
 
 def _least_in_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -32,8 +34,8 @@ def _least_in_each(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - step : width - step + n])
 
 
-def _window_runs(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For runs of windows with one anchor: text, first window, number of windows, anchor; and all window hashes."""
+def _passages(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of up to ``size`` windows with one anchor: text, first window, number of windows, anchor, digest, words."""
     anchor_words = min(ANCHOR_WORDS, size)
     for row, hashes, counts in word_hashes(texts):
         if len(hashes) < size:
@@ -45,71 +47,66 @@ def _window_runs(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]
         if not len(inside):
             continue
         text, anchor = text[inside], anchors[inside]
-        first = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])]))
-        yield row + text[first], inside[first] - (ends - counts)[text[first]], np.diff(first, append=len(inside)), anchor[first], windows(hashes, size)[inside]
+        new = np.concatenate([[True], (text[1:] != text[:-1]) | (anchor[1:] != anchor[:-1])])
+        place = np.arange(len(inside))
+        first = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % size == 0))
+        length = np.diff(first, append=len(inside))
+        window = windows(hashes, size)
+        digest = mix(window[inside[first]] + mix(window[inside[first] + length - 1] + length.astype(np.uint64)))
+        words = ragged_take((hashes >> np.uint64(32)).astype("<u4"), inside[first], length + size - 1)[0]
+        yield row + text[first], inside[first] - (ends - counts)[text[first]], length, anchor[first], digest, words
 
 
 def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, start, length): runs of windows of a text whose word sequence also starts elsewhere."""
-    blocks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    columns = ["keys", "starts", "lengths", "anchors", "hashes", "known_keys", "known_starts", "known_lengths"]
+    shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<i4", "anchors": "<u4", "words": "<u4", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<i4"}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = list(_window_runs(batch.column(1), size))
+            parts = list(_passages(batch.column(1), size))
             if not parts:
                 continue
-            row, start, length, anchor, hashes = (np.concatenate(x) for x in zip(*parts))
+            row, start, length, anchor, digest, words = (np.concatenate(x) for x in zip(*parts))
             key = batch.column(0).to_numpy()[row]
-            at = np.cumsum(length) - length
-            # equal runs in one batch are known to be repeated, and one of them stands for all
-            whole = mix(np.add.reduceat(mix(hashes + anchor.repeat(length)), at) + length.astype(np.uint64))
-            _, first, which, copies = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-            known = copies[which] > 1
-            block = (mix(anchor) % np.uint64(blocks)).astype(np.int32)
-            sent = first[np.argsort(block[first], kind="stable")]
-            edge = np.searchsorted(block[sent], np.arange(blocks + 1))
-            told = np.flatnonzero(known)
-            told = told[np.argsort(block[told], kind="stable")]
-            told_edge = np.searchsorted(block[told], np.arange(blocks + 1))
-            moved, total = ragged_take(hashes, at[sent], length[sent])
-            moved = np.ascontiguousarray(moved.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(blocks, dtype=np.int32)), binary_array(key[sent], edge * 8), binary_array(start[sent].astype("<i4"), edge * 4),
-                 binary_array(length[sent].astype("<i4"), edge * 4), binary_array((anchor[sent] >> np.uint64(32)).astype("<u4"), edge * 4), binary_array(moved.reshape(-1), total[edge] * _HASH_BYTES),
-                 binary_array(key[told], told_edge * 8), binary_array(start[told].astype("<i4"), told_edge * 4), binary_array(length[told].astype("<i4"), told_edge * 4)],
-                ["block", *columns])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[np.ndarray]] = {c: [] for c in columns}
-        kinds = dict(zip(columns, ["<i8", "<i4", "<i4", "<u4", "u1", "<i8", "<i4", "<i4"]))
+            # equal passages in one batch are known to be repeated, and one of them stands for all
+            _, first, which, copies = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
+            shard = mix(anchor) % np.uint64(shards)
+            sent, told = first[np.argsort(shard[first], kind="stable")], np.flatnonzero(copies[which] > 1)
+            told = told[np.argsort(shard[told], kind="stable")]
+            edge, told_edge = (np.searchsorted(shard[x], np.arange(shards + 1, dtype=np.uint64)) for x in (sent, told))
+            sizes = length + size - 1
+            moved, total = ragged_take(words, (np.cumsum(sizes) - sizes)[sent], sizes[sent])
+            columns = [(key[sent], edge), (start[sent], edge), (length[sent], edge), (anchor[sent] >> np.uint64(32), edge), (moved, total[edge]),
+                       (key[told], told_edge), (start[told], told_edge), (length[told], told_edge)]
+            packed = [binary_array(x.astype(kind), at * np.dtype(kind).itemsize) for (x, at), kind in zip(columns, kinds.values())]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], ["shard", *kinds])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[np.ndarray]] = {c: [] for c in kinds}
         for batch in batches:
-            for c in columns:
-                held[c] += [np.frombuffer(x.as_buffer(), kinds[c]) for x in batch.column(c)]
+            for c, kind in kinds.items():
+                held[c] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(c)]
         if not held["keys"]:
             return
-        got = {c: np.concatenate(x) for c, x in held.items()}
-        held.clear()
-        length = got["lengths"]
-        wide = np.zeros((len(got["hashes"]) // _HASH_BYTES, 8), np.uint8)
-        wide[:, :_HASH_BYTES] = got.pop("hashes").reshape(-1, _HASH_BYTES)
-        # 40 bits of the window and 32 of the anchor, mixed into one value
-        window = mix(mix(got["anchors"].astype(np.uint64)).repeat(length) + wide.view("<u8").reshape(-1))
-        order = np.argsort(window, kind="stable")
-        same = window[order[1:]] == window[order[:-1]]
-        repeated = np.zeros(len(window) + 1, bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        run = np.repeat(np.arange(len(length)), length)
-        change = np.concatenate([[True], (run[1:] != run[:-1]) | (repeated[1:-1] != repeated[:-2])]) if len(run) else np.zeros(0, bool)
-        at = np.flatnonzero(change)
-        size_of = np.diff(at, append=len(run))
-        at, size_of = at[repeated[at]], size_of[repeated[at]]
-        start = got["starts"][run[at]] + at - (np.cumsum(length) - length)[run[at]]
-        out = [np.concatenate(x) for x in ((got["keys"][run[at]], got["known_keys"]), (start, got["known_starts"]), (size_of, got["known_lengths"]))]
-        yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int64()), pa.array(out[1].astype(np.int32)), pa.array(out[2].astype(np.int32))], ["key", "start", "length"])
-
-    schema = "block int, " + ", ".join(f"{c} binary" for c in columns)
-    return texts.mapInArrow(emit, schema).repartitionById(blocks, F.col("block")).mapInArrow(compare, "key long, start int, length int")
+        got = {c: np.concatenate(held.pop(c)) for c in kinds}
+        spans = lambda *columns: pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(columns, ("i8", "i4", "i4"))], ["key", "start", "length"])
+        yield spans(got["known_keys"], got["known_starts"], got["known_lengths"])
+        sizes = got["lengths"].astype(np.int64) + size - 1
+        at = np.cumsum(sizes) - sizes
+        order = np.argsort(got["anchors"], kind="stable")
+        anchor, total = got["anchors"][order], np.cumsum(sizes[order])
+        lo = 0
+        while lo < len(order):
+            full = min(int(np.searchsorted(total, total[lo] + INDEX_WORDS)), len(order) - 1)
+            hi = int(np.searchsorted(anchor, anchor[full], "right"))
+            part = order[lo:hi]
+            passage, first, count = repeated_windows(ragged_take(got["words"], at[part], sizes[part])[0], sizes[part], size)
+            yield spans(got["keys"][part[passage]], got["starts"][part[passage]] + first, count)
+            lo = hi
+
+    schema = "shard int, " + ", ".join(f"{c} binary" for c in kinds)
+    return texts.mapInArrow(emit, schema).repartitionById(shards, F.col("shard")).mapInArrow(search, "key long, start int, length int")
 
 
 def _cut_out(size: int):

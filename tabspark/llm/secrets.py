@@ -6,7 +6,8 @@ the inside or the outside of a secret.  It looks at the word's shape, at the
 words beside it and at how many such words the whole text has; Viterbi's
 algorithm gives the best tags.  Only words with a digit and at least
 ``MIN_SECRET`` characters, or a part of that size behind a sign, may be tagged
-as secret, so lines without one need no decoding.
+as secret.  All others are outside for certain, so each run of such words is
+decoded by itself.
 
 The weights are learned from a bounded sample of texts whose patterns' finds
 are the labels.  As features leave out the words themselves, the field also
@@ -36,13 +37,16 @@ LEARNED = "learned"
 MIN_SECRET = 12
 # Texts that the field learns from; a bound on what reaches one task.
 SAMPLE_TEXTS = 4000
+NEAR_CHARS = 100  # in which the words beside a run are looked for
 _CUES = ("passw", "secret", "token", "api")
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
+_SPACES = " \t\n\v\f\r"
+_SPACE = re.compile(r"[\x20\x09-\x0D]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ELIGIBLE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_SECRET)
 _KEYWORD = re.compile(r"pass|secret|token|key|auth|bearer|credential", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-N_FEATURES = 32
+N_FEATURES = 30
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -56,8 +60,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _may_be_secret(word: str) -> bool:
-    return any(re.search("[0-9]", part) and re.search("[A-Za-z]", part) for part in _ELIGIBLE.findall(word))
+def _may_be_secret(part: str) -> bool:
+    return bool(re.search("[0-9]", part) and re.search("[A-Za-z]", part))
 
 
 def _shape(word: str) -> list[int]:
@@ -72,25 +76,40 @@ def _shape(word: str) -> list[int]:
     ]
 
 
-def line_features(words: list[str], in_text: int) -> np.ndarray:
-    """Feature matrix of the words of a line; ``in_text`` is the number of words of the text that may be secret."""
-    x = np.zeros((len(words), N_FEATURES))
-    for i, word in enumerate(words):
+def open_runs(text: str) -> list[tuple[np.ndarray, list[tuple[int, int]]]]:
+    """Runs of neighbouring words of a line that may be secret: their features, and where the words start and end."""
+    runs: list[list[tuple[int, int]]] = []
+    end = n_words = 0
+    for m in _ELIGIBLE.finditer(text):
+        if m.start() < end or not _may_be_secret(m[0]):
+            continue
+        start = m.start()
+        while start > end and text[start - 1] not in _SPACES:
+            start -= 1
+        gap = text[end:start]
+        stop = _SPACE.search(text, m.end())
+        if not runs or gap.strip(_SPACES) or "\n" in gap:
+            runs.append([])
+        end = stop.start() if stop else len(text)
+        runs[-1].append((start, end))
+        n_words += 1
+    return [(_run_features(text, run, n_words), run) for run in runs]
+
+
+def _run_features(text: str, run: list[tuple[int, int]], in_text: int) -> np.ndarray:
+    before = _WORD.findall(text[max(run[0][0] - NEAR_CHARS, 0) : run[0][0]].rpartition("\n")[2])
+    after = _WORD.findall(text[run[-1][1] : run[-1][1] + NEAR_CHARS].partition("\n")[0])
+    words = [(before or [""])[-1], *(text[a:b] for a, b in run), (after or [""])[0]]
+    x = np.zeros((len(run), N_FEATURES))
+    for i, (left, word, right) in enumerate(zip(words, words[1:], words[2:])):
         x[i, _shape(word)] = 1
-        x[i, 24] = i > 0 and bool(_KEYWORD.search(words[i - 1]))
-        x[i, 25] = i > 0 and words[i - 1][-1] in ":="
-        x[i, 26] = i + 1 < len(words) and bool(_KEYWORD.search(words[i + 1]))
-        x[i, 27] = _may_be_secret(word)
-        x[i, 28 + min(in_text, 3)] = 1
+        x[i, 24] = bool(_KEYWORD.search(left))
+        x[i, 25] = left[-1:] in (":", "=")
+        x[i, 26] = bool(_KEYWORD.search(right))
+        x[i, 26 + min(in_text, 3)] = 1
     return x
 
 
-def _scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    scores = x @ weights[:N_FEATURES]
-    scores[x[:, 27] == 0, 1:] = -1e9  # can't be secret
-    return scores
-
-
 def _steps(weights: np.ndarray) -> np.ndarray:
     steps = weights[N_FEATURES:].copy()
     steps[OUTSIDE, INSIDE] = -1e9
@@ -98,13 +117,13 @@ def _steps(weights: np.ndarray) -> np.ndarray:
 
 
 def viterbi(scores: np.ndarray, steps: np.ndarray) -> list[int]:
-    """The best sequence of tags; an inside tag can't come first."""
-    best, back = scores[0] + np.array([0, 0, -1e9]), []
+    """The best sequence of tags for a run of words; the words beside the run are outside."""
+    best, back = scores[0] + steps[OUTSIDE], []
     for row in scores[1:]:
         reach = best[:, None] + steps
         back.append(reach.argmax(0))
         best = reach.max(0) + row
-    tags = [int(best.argmax())]
+    tags = [int((best + steps[:, OUTSIDE]).argmax())]
     for choice in reversed(back):
         tags.append(int(choice[tags[-1]]))
     return tags[::-1]
@@ -115,82 +134,81 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
 
 
-def train_field(lines: list[tuple[np.ndarray, np.ndarray]], rounds: int = 12, rate: float = 0.3) -> np.ndarray:
-    """Weights (features and steps, by tag) that make the tags of the lines likely, by adaptive gradient steps."""
+def _slope(x: np.ndarray, tags: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope of the log-likelihood of the tags of runs of one length, by the forward-backward algorithm."""
+    scores, steps, n = x @ weights[:N_FEATURES], _steps(weights), x.shape[1]
+    forward, backward = np.zeros_like(scores), np.zeros_like(scores)
+    forward[:, 0] = scores[:, 0] + steps[OUTSIDE]
+    for i in range(1, n):
+        forward[:, i] = _log_sum(forward[:, i - 1, :, None] + steps, 1) + scores[:, i]
+    backward[:, -1] = steps[:, OUTSIDE]
+    for i in range(n - 2, -1, -1):
+        backward[:, i] = _log_sum(steps + (scores[:, i + 1] + backward[:, i + 1])[:, None, :], 2)
+    total = _log_sum(forward[:, -1] + backward[:, -1], 1)
+    excess = np.eye(3)[tags] - np.exp(forward + backward - total[:, None, None])
+    slope = np.zeros_like(weights)
+    slope[:N_FEATURES] = np.einsum("rwf,rwt->ft", x, excess)
+    slope[N_FEATURES + OUTSIDE] += excess[:, 0].sum(0)
+    slope[N_FEATURES:, OUTSIDE] += excess[:, -1].sum(0)
+    for i in range(1, n):
+        np.add.at(slope, (N_FEATURES + tags[:, i - 1], tags[:, i]), 1)
+        pairs = forward[:, i - 1, :, None] + steps + (scores[:, i] + backward[:, i])[:, None, :]
+        slope[N_FEATURES:] -= np.exp(pairs - total[:, None, None]).sum(0)
+    return slope
+
+
+def train_field(runs: list[tuple[np.ndarray, np.ndarray]], turns: int = 200, rate: float = 0.3) -> np.ndarray:
+    """Weights (features and steps, by tag) that make the tags of the runs likely, by adaptive gradient steps."""
     weights = np.zeros((N_FEATURES + 3, 3))
     squares = np.full_like(weights, 1e-6)
-    for turn in range(rounds):
-        for at in np.random.default_rng(turn).permutation(len(lines)):
-            x, tags = lines[at]
-            scores, steps, n = _scores(x, weights), _steps(weights), len(x)
-            forward, backward = np.zeros((n, 3)), np.zeros((n, 3))
-            forward[0] = scores[0] + np.array([0, 0, -1e9])
-            for i in range(1, n):
-                forward[i] = _log_sum(forward[i - 1][:, None] + steps, 0) + scores[i]
-            for i in range(n - 2, -1, -1):
-                backward[i] = _log_sum(steps + (scores[i + 1] + backward[i + 1])[None, :], 1)
-            total = _log_sum(forward[-1], 0)
-            expected = np.exp(forward + backward - total)
-            slope = np.zeros_like(weights)
-            slope[:N_FEATURES] = x.T @ (np.eye(3)[tags] - expected)
-            for i in range(1, n):
-                slope[N_FEATURES + tags[i - 1], tags[i]] += 1
-                slope[N_FEATURES:] -= np.exp(forward[i - 1][:, None] + steps + (scores[i] + backward[i])[None, :] - total)
-            slope -= 1e-3 * weights
-            squares += slope**2
-            weights += rate * slope / np.sqrt(squares)
+    by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for x, tags in runs:
+        by_length.setdefault(len(x), []).append((x, tags))
+    groups = [tuple(np.stack(part) for part in zip(*group)) for group in by_length.values()]
+    for _ in range(turns):
+        slope = sum(_slope(x, tags, weights) for x, tags in groups) / len(runs) - 1e-4 * weights
+        squares += slope**2
+        weights += rate * slope / np.sqrt(squares)
     return weights
 
 
-def _open_lines(text: str) -> Iterator[tuple[int, list[re.Match], int]]:
-    """Lines with a word that may be secret: where they start, their words near it, and how many such words the text has."""
-    found = [m for m in _ELIGIBLE.finditer(text) if _may_be_secret(m[0])]
-    done = -1
-    for m in found:
-        if m.start() < done:
-            continue
-        start = text.rfind("\n", 0, m.start()) + 1
-        end = text.find("\n", m.end())
-        done = len(text) if end < 0 else end
-        yield start, list(_WORD.finditer(text, start, done)), len(found)
-
-
 def learned_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
     """(start, end, kind) of runs of words that the field tags as secret."""
     out: list[tuple[int, int, str]] = []
-    for _, words, in_text in _open_lines(text):
-        tags = viterbi(_scores(line_features([w[0] for w in words], in_text), weights), _steps(weights))
-        for word, tag in zip(words, tags):
+    for x, words in open_runs(text):
+        for (start, end), tag in zip(words, viterbi(x @ weights[:N_FEATURES], _steps(weights))):
             if tag == INSIDE:
-                out[-1] = (out[-1][0], word.end(), LEARNED)
+                out[-1] = (out[-1][0], end, LEARNED)
             elif tag == BEGIN:
-                out.append((word.start(), word.end(), LEARNED))
+                out.append((start, end, LEARNED))
     return out
 
 
-def fit_secret_field(df: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS) -> np.ndarray:
+def _tags(words: list[tuple[int, int]], spans: list[tuple[int, int, str]]) -> np.ndarray:
+    tags, last = [], None
+    for start, end in words:
+        span = next((s for s in spans if s[0] < end and start < s[1]), None)
+        tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
+        last = span
+    return np.array(tags)
+
+
+def fit_secret_field(df: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS, run_words: int = 20) -> np.ndarray:
     """Learn the weights from up to ``sample`` texts that have a word of a secret's shape.
 
     The texts with the smallest hash are taken, half of them with a pattern's
-    cue, so the choice doesn't depend on the order of rows.  Without any such
-    text all weights are zero and nothing is tagged.
+    cue, so the choice doesn't depend on the order of rows.  Of each run its
+    first ``run_words`` words teach.  Without any such text all weights are
+    zero and nothing is tagged.
     """
     shaped = df.select(F.col(text).alias("text")).where(F.col("text").rlike("[A-Za-z0-9+/_=-]{%d}" % MIN_SECRET) & (F.length("text") < 20_000)).withColumn("at", F.xxhash64("text"))
     cue = F.col("text").rlike("(?i)passw|secret|token|api_?key|AKIA")
     rows = shaped.where(cue).orderBy("at").limit(sample // 2).collect() + shaped.where(~cue).orderBy("at").limit(sample // 2).collect()
-    lines = []
+    runs = []
     for r in rows:
         spans = pattern_spans(r["text"])
-        for _, words, in_text in _open_lines(r["text"]):
-            near = words[:200]
-            tags, last = [], None
-            for w in near:
-                span = next((s for s in spans if s[0] < w.end() and w.start() < s[1]), None)
-                secret = span is not None and _may_be_secret(w[0])
-                tags.append(OUTSIDE if not secret else INSIDE if last == span and tags and tags[-1] != OUTSIDE else BEGIN)
-                last = span
-            lines.append((line_features([w[0] for w in near], in_text), np.array(tags)))
-    return train_field(lines[: 2 * sample]) if lines else np.zeros((N_FEATURES + 3, 3))
+        runs += [(x[:run_words], _tags(words[:run_words], spans)) for x, words in open_runs(r["text"])]
+    return train_field(runs) if runs else np.zeros((N_FEATURES + 3, 3))
 
 
 def find_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", result: str = "secrets") -> DataFrame:

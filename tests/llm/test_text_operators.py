@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tabspark.llm import chat, merge_automaton, ngram_join, packing, paragraph_sketch, quality, repeated_text, secrets, token_table, warc
+from tabspark.llm import chat, merge_automaton, ngram_join, packing, paragraph_sketch, quality, repeated_text, secrets, token_table, warc, word_index
 from tabspark.llm.components import connected_components
 from tabspark.llm.vocabulary import vocabulary_path
 
@@ -127,6 +127,19 @@ def test_repeated_windows_go(docs, empty):
     assert repeated_text.without_repeated_passages(empty).count() == 0
 
 
+def test_word_index_finds_all_repeated_windows():
+    rng = np.random.default_rng(1)
+    for _ in range(60):
+        size, n = int(rng.integers(2, 9)), int(rng.integers(1, 40))
+        sizes = rng.integers(size, 2 * size, n)
+        words = np.tile(rng.integers(0, rng.integers(1, 5), sizes.sum() // 2 + 1), 2)[: sizes.sum()]
+        at = np.cumsum(sizes) - sizes
+        seen = {(p, i): tuple(words[at[p] + i : at[p] + i + size]) for p in range(n) for i in range(sizes[p] - size + 1)}
+        times = Counter(seen.values())
+        got = [(p, f + i) for p, f, m in zip(*word_index.repeated_windows(words, sizes, size)) for i in range(m)]
+        assert sorted(got) == sorted(x for x in seen if times[seen[x]] > 1)
+
+
 def test_quality_counts_and_guards(docs, empty):
     got = {r["doc_id"]: r for r in quality.judged_documents(docs).collect()}
     for r in docs.collect():
