@@ -21,7 +21,7 @@ from tabspark.llm.word_index import repeated_windows
 from tabspark.llm.words import mix, windows, word_hashes
 from tabspark.session import ship_package
 
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 3  # fewer make longer passages with less overlap; more spread common ones better
 INDEX_WORDS = 1 << 20  # an index is closed at the first new anchor after so many words
 
 
@@ -60,7 +60,7 @@ def _passages(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
 def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, start, length): runs of windows of a text whose word sequence also starts elsewhere."""
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<i4", "anchors": "<u4", "words": "<u4", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<i4"}
+    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u4", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

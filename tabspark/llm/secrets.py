@@ -44,6 +44,8 @@ _SPACES = " \t\n\v\f\r"
 _SPACE = re.compile(r"[\x20\x09-\x0D]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ELIGIBLE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_SECRET)
+# a run of such characters that has a letter and a digit
+_SHAPED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d}" % MIN_SECRET
 _KEYWORD = re.compile(r"pass|secret|token|key|auth|bearer|credential", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 N_FEATURES = 30
@@ -194,16 +196,21 @@ def _tags(words: list[tuple[int, int]], spans: list[tuple[int, int, str]]) -> np
 
 
 def fit_secret_field(df: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS, run_words: int = 20) -> np.ndarray:
-    """Learn the weights from up to ``sample`` texts that have a word of a secret's shape.
+    """Learn the weights from about ``sample`` different texts that have a word of a secret's shape.
 
-    The texts with the smallest hash are taken, half of them with a pattern's
-    cue, so the choice doesn't depend on the order of rows.  Of each run its
-    first ``run_words`` words teach.  Without any such text all weights are
-    zero and nothing is tagged.
+    Half of them have a pattern's cue.  The texts with the smallest hashes are
+    taken, so the choice doesn't depend on the order of rows or on copies, and
+    only the sample leaves the tasks.  Texts of 20,000 characters or more don't
+    teach, and of each run only the first ``run_words`` words do.  Without any
+    such text all weights are zero and nothing is tagged.
     """
-    shaped = df.select(F.col(text).alias("text")).where(F.col("text").rlike("[A-Za-z0-9+/_=-]{%d}" % MIN_SECRET) & (F.length("text") < 20_000)).withColumn("at", F.xxhash64("text"))
-    cue = F.col("text").rlike("(?i)passw|secret|token|api_?key|AKIA")
-    rows = shaped.where(cue).orderBy("at").limit(sample // 2).collect() + shaped.where(~cue).orderBy("at").limit(sample // 2).collect()
+    text_of = F.col(text)
+    shaped = df.where(text_of.rlike(_SHAPED) & (F.length(text_of) < 20_000)).select(
+        text_of.alias("text"), F.xxhash64(text_of).alias("at"), text_of.rlike("(?i)passw|secret|token|api_?key|AKIA").alias("cue"))
+    different = {r["cue"]: r["n"] for r in shaped.groupBy("cue").agg(F.approx_count_distinct("at").alias("n")).collect()}
+    share = lambda cue: F.lit(sample / 2 / max(different.get(cue, 0), 1))
+    chosen = shaped.where(F.col("at") / 2.0**64 + 0.5 <= F.when(F.col("cue"), share(True)).otherwise(share(False)))
+    rows = sorted(chosen.dropDuplicates(["at"]).collect(), key=lambda r: r["at"])
     runs = []
     for r in rows:
         spans = pattern_spans(r["text"])

@@ -11,14 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)  # the bits before each of 64
+
 
 class WaveletMatrix:
     """Counts of any symbol before any place of a sequence, by one look for each bit of the symbol."""
 
     def __init__(self, symbols: np.ndarray, n_symbols: int):
         self.levels = []
-        for bit in reversed(range(max(n_symbols - 1, 1).bit_length())):
-            ones = (symbols >> bit & 1).astype(bool)
+        symbols = symbols.astype(np.min_scalar_type(n_symbols))
+        for place in reversed(range(max(n_symbols - 1, 1).bit_length())):
+            bit = 1 << place
+            ones = (symbols & symbols.dtype.type(bit)) != 0
             packed = np.zeros(len(ones) // 64 + 1, "<u8")
             packed.view(np.uint8)[: -(-len(ones) // 8)] = np.packbits(ones, bitorder="little")
             before = np.zeros(len(packed), np.int64)
@@ -31,9 +35,8 @@ class WaveletMatrix:
     def _follow(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
         for bit, packed, before, zeros in self.levels:
             block = place >> 6
-            below = (np.uint64(1) << (place & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[block] + np.bitwise_count(packed[block] & below)
-            place = np.where(symbol >> bit & 1, zeros + ones, place - ones)
+            ones = before.take(block) + np.bitwise_count(packed.take(block) & _BELOW.take(place & 63))
+            place = np.where((symbol & bit) != 0, zeros + ones, place - ones)
         return place
 
     def count(self, symbol: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -42,21 +45,34 @@ class WaveletMatrix:
 
 
 def _suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Places of a sequence, sorted by the ``depth`` symbols from there on; as many ranks as fit form one sort key."""
-    n, rank, have = len(symbols), symbols.astype(np.int64), 1
+    """Places of a sequence, sorted by at least ``depth`` symbols from there on.
+
+    Each turn sorts by as many ranks as fit one key, and only the places that
+    still tie with another.
+    """
+    n = len(symbols)
+    rank = np.concatenate([symbols, [0]]).astype(np.int64)
+    order, tied = np.arange(n), np.arange(n)  # tied: where in ``order`` places are still to be sorted
+    have = 1
+    bits = max(int(rank.max()).bit_length(), 1)
     while True:
-        bits = max(int(rank.max()).bit_length(), 1)
-        many = min(63 // bits, -(-depth // have))
-        key = np.zeros(n, np.int64)
-        for i in range(many):
-            key <<= bits
-            key[: max(n - i * have, 0)] |= rank[i * have :]
-        order = np.argsort(key)
+        places, many = order[tied], min(63 // bits, -(-depth // have))
+        key = rank[places]
+        for i in range(1, many):
+            key = key << bits | rank[np.minimum(places + i * have, n)]
+        by_key = np.argsort(key)
+        places, key = places[by_key], key[by_key]
+        order[tied] = places
         have *= many
         if have >= depth:
             return order
-        key = key[order]
-        rank[order] = np.concatenate([[0], np.cumsum(key[1:] != key[:-1])])
+        new = np.concatenate([[True], key[1:] != key[:-1], [True]])
+        first = np.flatnonzero(new)
+        rank[places] = np.repeat(tied[first[:-1]], np.diff(first))
+        tied = tied[~(new[1:] & new[:-1])]
+        if not len(tied):
+            return order
+        bits = max(n.bit_length(), 1)
 
 
 class WordIndex:
@@ -65,7 +81,7 @@ class WordIndex:
     def __init__(self, words: np.ndarray, sizes: np.ndarray, depth: int):
         self.at = np.cumsum(sizes + 1) - sizes - 1  # where passages start; a 0 follows each
         known, numbers = np.unique(words, return_inverse=True)
-        self.text = np.zeros(len(words) + len(sizes), np.int64)
+        self.text = np.zeros(len(words) + len(sizes), np.int32)
         self.text[np.arange(len(words)) + np.repeat(np.arange(len(sizes)), sizes)] = numbers + 1
         self.first = np.concatenate([[0], np.cumsum(np.bincount(self.text, minlength=len(known) + 1))])
         self.matrix = WaveletMatrix(self.text[_suffix_order(self.text, depth) - 1], len(known) + 1)
@@ -85,7 +101,7 @@ class WordIndex:
             if not len(live):
                 return length
             symbol = self.text[last[live] - length[live]]
-            low, high = self._before(symbol, low), self._before(symbol, high)
+            low, high = np.split(self._before(np.tile(symbol, 2), np.concatenate([low, high])), 2)
 
 
 def repeated_windows(words: np.ndarray, sizes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
