@@ -122,7 +122,7 @@ class TextEncoder:
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], encode_text: Callable[[str], Sequence[int]],
-                 markers: Sequence[str], lead_space: bool, lower: bool = False, remember: int = 600_000) -> None:
+                 markers: Sequence[str], lead_space: bool, lower: bool = False, remember: int = 200_000) -> None:
         self.encode_pieces, self.encode_text = encode_pieces, encode_text
         self.markers = [m.encode() for m in markers]
         self.lead_space, self.lower, self.remember = lead_space, lower, remember
