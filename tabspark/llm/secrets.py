@@ -17,7 +17,6 @@ tags secrets of a similar shape that no pattern knows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
