@@ -350,7 +350,7 @@ def _prune(df: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame, li
         kept = [r["feature"] for r in rows if r["p_value"] is not None and r["p_value"] <= P_CUT]
     else:
         kept = list(features)
-    return first, fit(df, "y", kept), kept
+    return first, fit(df, "y", kept) if kept else first.limit(0), kept
 
 
 def logit_pruned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,15 @@ def test_rfe_drops_noise(spark):
     assert sorted(ranks[c] for c in cols if c not in kept) == [2, 3, 4]
 
 
+def test_rfe_drops_the_later_of_two_opposite_indicators(spark):
+    rng = np.random.default_rng(3)
+    x, flag = rng.normal(size=600), rng.integers(0, 2, 600)
+    y = (2 * x + 0.3 * flag + rng.logistic(size=600) > 0).astype(int)
+    df = spark.createDataFrame([(float(a), int(f), int(1 - f), int(t)) for a, f, t in zip(x, flag, y)], "x double, on int, off int, y int")
+    assert rfe(df, "y", ["x", "on", "off"], n_select=2)[1] == ["x", "on"]
+    assert rfe(df, "y", ["x", "off", "on"], n_select=2)[1] == ["x", "off"]
+
+
 def test_least_squares_collinear_predictions(spark):
     rng = np.random.default_rng(4)
     a = rng.normal(size=50)
