@@ -35,6 +35,7 @@ from tabspark.llm.components import connected_components
 from tabspark.llm.pretokens import binary_array
 from tabspark.llm.tables import stored
 from tabspark.llm.words import mix, windows, word_hashes
+from tabspark.llm.workers import frees_memory
 from tabspark.session import ship_package
 
 # Share of a document's n-grams that must be shared among its first ones to stay in after step 1.
@@ -71,6 +72,7 @@ def _shared_counts(rows: DataFrame, first_grams, blocks: int) -> DataFrame:
     Within a block 32 bits of a hash stand for it, so a count can be too high
     but never too low.
     """
+    @frees_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = list(first_grams(batch.column(1)))
@@ -84,6 +86,7 @@ def _shared_counts(rows: DataFrame, first_grams, blocks: int) -> DataFrame:
                 [pa.array(np.arange(blocks, dtype=np.int32)), binary_array((grams[order] >> np.uint64(16)).astype("<u4"), edge * 4), binary_array(rows[order], edge * 8)],
                 ["block", "grams", "keys"])
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, keys = [], []
         for batch in batches:
@@ -102,6 +105,7 @@ def _shared_counts(rows: DataFrame, first_grams, blocks: int) -> DataFrame:
         edge = np.searchsorted(block[order], np.arange(blocks + 1))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(blocks, dtype=np.int32)), binary_array(n[order].astype("<u4"), edge * 4), binary_array(key[order], edge * 8)], ["block", "grams", "keys"])
 
+    @frees_memory
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, keys = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
         for batch in batches:
@@ -119,13 +123,14 @@ def _sharing_documents(docs: DataFrame, size: int, percent: int, blocks: int) ->
     """How many of its first n-grams each document shares with others (step 1)."""
     def first(texts: pa.Array) -> Iterator[np.ndarray]:
         for grams in ngram_sets(texts, size):
-            yield grams[: len(grams) - _needed(len(grams), percent) + max(1, int(len(grams) * SHARED_PART))]
+            yield grams[: len(grams) - _needed(len(grams), percent) + max(1, int(len(grams) * SHARED_PART))].copy()  # frees the rest
 
     return _shared_counts(docs.select("key", "text"), first, blocks)
 
 
 def _sets(docs: DataFrame, sharing: DataFrame, size: int, percent: int) -> DataFrame:
     """(key, n, digest, grams): grams only for documents that can have a link."""
+    @frees_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, digest, kept = [], [], []
@@ -142,6 +147,7 @@ def _sets(docs: DataFrame, sharing: DataFrame, size: int, percent: int) -> DataF
 
 def _frequent(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and their counts, at most FREQUENT_NGRAMS of them."""
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -159,6 +165,7 @@ def _rows(sets: DataFrame, percent: int) -> DataFrame:
     """(gram, key, n): the first n-grams of each set, rare ones first (step 2)."""
     frequent = sets.sparkSession.sparkContext.broadcast(_frequent(sets))
 
+    @frees_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, count = frequent.value
         for batch in batches:
@@ -237,6 +244,7 @@ def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) ->
         a, b = np.nonzero(np.triu(linked))
         return list(zip(key[a].tolist(), key[b].tolist()))
 
+    @frees_memory
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         found = [pair for _, block in groupby(rows, lambda r: r[:3]) for pair in product(list(block))]

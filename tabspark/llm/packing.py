@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tabspark.llm.pretokens import binary_array, id_column
 from tabspark.llm.vocabulary import library_encoder, read_vocabulary, vocabulary_path
+from tabspark.llm.workers import frees_memory
 from tabspark.session import ship_package
 
 # What a cut costs, in tokens of padding: at the end of a document, of a sentence, of any other token.
@@ -95,6 +96,7 @@ def pack_documents(df: DataFrame, vocabulary_file: str, key: str = "doc_id", tex
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_file))
     schema = f"`{key}` {df.schema[key].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
+    @frees_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sentence_end = library_encoder(vocabulary.value), _sentence_ends(vocabulary.value)
         sequence = TaskContext.get().partitionId() << 33

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tabspark.llm.pretokens import binary_array, ragged_take
 from tabspark.llm.word_index import repeated_windows
 from tabspark.llm.words import mix, windows, word_hashes
+from tabspark.llm.workers import frees_memory
 from tabspark.session import ship_package
 
 ANCHOR_WORDS = 3  # fewer make longer passages with less overlap; more spread common ones better
-INDEX_WORDS = 1 << 20  # an index is closed at the first new anchor after so many words
+INDEX_WORDS = 1 << 19  # an index is closed at the first new anchor after so many words
 
 
 def _least_in_each(values: np.ndarray, width: int) -> np.ndarray:
@@ -62,6 +63,7 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u4", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
 
+    @frees_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = list(_passages(batch.column(1), size))
@@ -82,6 +84,7 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
             packed = [binary_array(x.astype(kind), at * np.dtype(kind).itemsize) for (x, at), kind in zip(columns, kinds.values())]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], ["shard", *kinds])
 
+    @frees_memory
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[np.ndarray]] = {c: [] for c in kinds}
         for batch in batches:
