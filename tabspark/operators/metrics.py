@@ -99,8 +99,8 @@ def roc_auc(df: DataFrame, label: str | Column, score: str | Column) -> DataFram
 def roc_curve(df: DataFrame, label: str | Column, score: str | Column, drop_intermediate: bool = True) -> DataFrame:
     """Points (threshold, fpr, tpr) for each distinct score from highest to lowest after a (NULL, 0, 0) start.
 
-    With ``drop_intermediate`` a point other than the first and last is left
-    out when the counts change by the same amounts into it as out of it.
+    With ``drop_intermediate`` a point other than those of the highest and lowest
+    score is left out when the counts change by the same amounts into it as out of it.
     """
     table = _score_table(df, label, score)
     n_scores = table.count()
@@ -112,7 +112,7 @@ def roc_curve(df: DataFrame, label: str | Column, score: str | Column, drop_inte
     if drop_intermediate:
         nxt = pts.select((F.col("i") - 1).alias("i"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
         pts = pts.join(nxt, "i", "left")
-        keep = (F.col("i") == 0) | (F.col("i") == n_scores) | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
+        keep = (F.col("i") <= 1) | (F.col("i") == n_scores) | (F.col("next_pos") != F.col("pos")) | (F.col("next_neg") != F.col("neg"))
         pts = pts.where(keep)
     # the totals table is a single row
     pts = pts.crossJoin(F.broadcast(totals))

@@ -183,8 +183,11 @@ def logistic_regression(df: DataFrame, label: str, features: Sequence[str], c: f
     ``family='multinomial'`` fits one coefficient row per class (two classes)
     with the penalty on both rows; its optimum is the binary model with the
     penalty halved, split evenly between the two rows with opposite signs.
+    Labels other than 0 and 1 raise a ValueError there.
     """
     features = list(features)
+    if family == "multinomial" and not df.where(~F.col(label).isin(0, 1)).isEmpty():
+        raise ValueError(f"{label} has values other than 0 and 1")
     l2 = 1.0 / c if family == "binomial" else 0.5 / c
     res = newton_logistic(df, features, label, l2=l2, intercept=True, init=init, tol=tol)
     w, b = res.beta[:-1], res.beta[-1]

@@ -412,6 +412,12 @@ def campaign_response_model(spark: SparkSession, data_dir: str, out_dir: str | N
     return scored
 
 
+def campaign_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """ROC points of the campaign model on its held-out contacts, from the highest probability down."""
+    scored = campaign_response_model(spark, data_dir, out_dir).checkpoint()
+    return metrics.roc_curve(scored, "y", "probability").select("threshold", "fpr", "tpr")
+
+
 def score_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every clean contact with the campaign model and write the score table.
 

@@ -8,6 +8,8 @@ hold-out list.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -228,6 +230,19 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scaled(prepared(spark, data_dir))
 
 
+def _reported(spark: SparkSession, scored: DataFrame, measure: Callable[[DataFrame], DataFrame], out_dir: str | None, name: str) -> DataFrame:
+    """Write the model's hold-out measure as a new run of table ``name``; return the predictions it was taken from."""
+    out_dir = out_dir or f"{checkpoint_root(spark)}/tabspark-tables"
+    scored = scored.checkpoint()
+    write_run(measure(scored), out_dir, name)
+    return scored
+
+
+def _survival_accuracy(scored: DataFrame) -> DataFrame:
+    right = F.count_if(F.col("Survived") == F.col("prediction"))
+    return scored.agg(F.count("*").alias("n"), right.alias("n_correct"), (right / F.nullif(F.count("*"), F.lit(0))).alias("accuracy"))
+
+
 def _linear_survival(scaled: DataFrame) -> DataFrame:
     fit = models.linear_regression(scaled.where(F.col("split") == "train"), "Survived", SURVIVAL_FEATURES)
     test = scaled.where(F.col("split") == "test")
@@ -235,9 +250,9 @@ def _linear_survival(scaled: DataFrame) -> DataFrame:
         .withColumn("prediction", (F.col("score") >= 0.5).cast("int"))
 
 
-def linear_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least-squares survival score on standardised features, cut at 0.5, on the hold-out list."""
-    return _linear_survival(_scaled(prepared(spark, data_dir)))
+    return _reported(spark, _linear_survival(_scaled(prepared(spark, data_dir))), _survival_accuracy, out_dir, "passenger_linear_survival_accuracy")
 
 
 def _linear_fare(prep: DataFrame) -> DataFrame:
@@ -250,9 +265,9 @@ def _linear_fare(prep: DataFrame) -> DataFrame:
         .withColumn("within", F.abs(F.col("prediction") - F.col("Fare")) <= F.col("sd")).drop("sd")
 
 
-def linear_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_fare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Least-squares fare from the other prepared columns; hold-out predictions within one deviation."""
-    return _linear_fare(prepared(spark, data_dir))
+    return _reported(spark, _linear_fare(prepared(spark, data_dir)), lambda d: metrics.within_tolerance(d, "Fare", "prediction"), out_dir, "passenger_linear_fare_within_deviation")
 
 
 def _mlp_survival(scaled: DataFrame) -> DataFrame:
@@ -263,9 +278,12 @@ def _mlp_survival(scaled: DataFrame) -> DataFrame:
     return model.predict(scaled.where(F.col("split") == "test"), ["PassengerId", "Survived"])
 
 
-def mlp_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def mlp_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Neural network classifier of survival (three hidden layers of 30) on the hold-out list."""
-    return _mlp_survival(_scaled(prepared(spark, data_dir)).cache())
+    rows = _scaled(prepared(spark, data_dir)).cache()
+    scored = _reported(spark, _mlp_survival(rows), _survival_accuracy, out_dir, "passenger_mlp_survival_accuracy")
+    rows.unpersist()
+    return scored
 
 
 def _mlp_fare(prep: DataFrame) -> DataFrame:
@@ -275,9 +293,12 @@ def _mlp_fare(prep: DataFrame) -> DataFrame:
     return model.predict(prep.where(F.col("split") == "test"), ["PassengerId", "Fare"])
 
 
-def mlp_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+def mlp_fare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Neural network regressor of fare (three hidden layers of 30, squared loss) on the hold-out list."""
-    return _mlp_fare(prepared(spark, data_dir).cache())
+    rows = prepared(spark, data_dir).cache()
+    scored = _reported(spark, _mlp_fare(rows), lambda d: metrics.r2_score(d, "Fare", "prediction"), out_dir, "passenger_mlp_fare_r2")
+    rows.unpersist()
+    return scored
 
 
 def _tree_survival(scaled: DataFrame) -> DataFrame:
@@ -285,9 +306,12 @@ def _tree_survival(scaled: DataFrame) -> DataFrame:
     return models.predict_class(model, scaled.where(F.col("split") == "test"), SURVIVAL_FEATURES, ["PassengerId", "Survived"])
 
 
-def tree_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gini decision tree of survival splitting only nodes of 20 rows or more, on the hold-out list."""
-    return _tree_survival(_scaled(prepared(spark, data_dir)).cache())
+    rows = _scaled(prepared(spark, data_dir)).cache()
+    scored = _reported(spark, _tree_survival(rows), _survival_accuracy, out_dir, "passenger_tree_survival_accuracy")
+    rows.unpersist()
+    return scored
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
