@@ -22,7 +22,8 @@ MAX_REPEATED_PERCENT = 20
 # Shorter texts say too little about their language and are not compared.
 MIN_COMPARED_WORDS = 30
 MAX_CHARACTER_DISTANCE = 0.22
-MAX_WORD_DISTANCE = 0.45
+# Below the distance of a text without common words (0.20 from Spanish); 99 % of texts labelled good are nearer.
+MAX_WORD_DISTANCE = 0.19
 
 # Kinds of characters, each by what it leaves out; white space is counted too, and all others are one more kind.
 CHARACTER_KINDS = {"upper": "[^A-Z]+", "digit": "[^0-9]+", "accented": r"[^\x{80}-\x{10FFFF}]+", "symbol": "[^#*$%&|<>]+"}

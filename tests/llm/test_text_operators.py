@@ -153,6 +153,17 @@ def test_quality_counts_and_guards(docs, empty):
     assert quality.judged_documents(empty).count() == 0
 
 
+def test_word_salad_is_rejected_and_prose_kept(spark):
+    """Both kinds of text are made up: invented words, in prose with common words among them."""
+    rng = np.random.default_rng(3)
+    invented = lambda n: ["".join(rng.choice(list("abcdefghilmnoprstu"), 6)) for _ in range(n)]
+    prose = [" ".join(rng.permutation(invented(170) + ["the"] * 12 + ["of", "and", "to"] * 5 + ["in"] * 3)) for _ in range(20)]
+    salad = [" ".join(invented(30)), " | ".join(invented(80))]
+    rows = [(i, t, "en") for i, t in enumerate(prose + salad)]
+    got = {r["doc_id"]: r["kept"] for r in quality.judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i < len(prose) for i in range(len(rows))}
+
+
 def test_sketch_likeness_equals_shared_paragraphs(docs, empty):
     rows = sorted(docs.collect(), key=lambda r: r["doc_id"])
     texts = [r["text"] or "" for r in rows]
