@@ -28,9 +28,20 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; documents without an id stay."""
-    others = linked_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the smallest id; a missing id comes last.
+
+    Rows may repeat an id or a whole document.  Documents without words are no copies and stay.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = linked_groups(keyed, key="__row").where("n_shingles > 0").groupBy("__row").agg(F.count("*").alias("n"), F.min("component_id").alias("group"))
+    members = stored(groups.join(keyed.select("__row", "doc_id").distinct(), "__row"), "copies")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = members.groupBy("group").agg(F.min_by("__row", order).alias("first"), F.sum("n").alias("size")).where("size > 1")
+    copies = stored(members.join(first, "group").where("__row != first or n > 1").select("__row", (F.col("__row") == F.col("first")).alias("stays")), "copies")
+    # rows delivered several times are few, and stored apart they don't make the join move all texts
+    again = stored(copies.where("stays").select("__row"), "copies")
+    once = keyed.join(again, "__row", "left_semi").groupBy("__row").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return keyed.join(copies, "__row", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tabspark.llm import chat, merge_automaton, ngram_join, packing, paragraph_sketch, quality, repeated_text, secrets, token_table, warc, word_index
 from tabspark.llm.components import connected_components
 from tabspark.llm.vocabulary import vocabulary_path
@@ -103,6 +104,16 @@ def test_groups_equal_brute_force(docs, empty):
     assert ngram_join.linked_groups(empty).count() == 0
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_of_copies_without_id(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d, e = (" ".join(f"w{i}" for i in rng.integers(0, 5000, 60)) for _ in range(5))
+    rows = [(1, a), (1, a), (None, b), (None, b), (4, c), (3, c), (None, c), (5, d), (5, e), (6, ""), (7, "")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter([(1, a), (None, b), (3, c), (5, d), (5, e), (6, ""), (7, "")])
+    assert Counter(r["text"] for r in corpus_pipeline.repeated_passages(spark, kept, "").collect()) == Counter([a, b, c, d, e, "", ""])
+
+
 def test_overlaps_of_a_block_equal_set_intersections():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 9000, 3000).astype(np.uint64)) for _ in range(6)]
