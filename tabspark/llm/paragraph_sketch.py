@@ -43,9 +43,9 @@ def _digests(text: Column) -> Column:
 
 
 def _with_next(df: DataFrame) -> DataFrame:
-    """Add the next row's text and digests in order of ``place``; the first row follows the last.
+    """Add the next row's text and digests in order of ``place`` and text; the first row follows the last.
 
-    Rows are dealt into ranges of ``place`` of similar size.  The first row of
+    ``row`` numbers the rows of a range, as a place can hold several.  Rows are dealt into ranges of ``place`` of similar size.  The first row of
     a range is also sent, as a guest, to the range before.
     """
     ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -61,8 +61,8 @@ def _with_next(df: DataFrame) -> DataFrame:
     guest_of = F.get(F.array(*[F.lit(r) for r in before.values()]).cast("array<int>"), F.array_position(F.array(*[F.lit(p) for p in before]).cast("array<bigint>"), F.col("place")).cast("int") - 1) if before else F.lit(None).cast("int")
     homes = F.array(F.struct(F.col("range"), F.lit(0).alias("guest")), F.struct(guest_of.alias("range"), F.lit(1).alias("guest")))
     rows = dealt.withColumn("home", F.explode(F.filter(homes, lambda h: h["range"].isNotNull()))).drop("range").select("*", "home.range", "home.guest").drop("home")
-    order = Window.partitionBy("range").orderBy("guest", "place")
-    ahead = rows.withColumn("next_text", F.lead("text").over(order)).withColumn("next_own", F.lead("own").over(order))
+    order = Window.partitionBy("range").orderBy("guest", "place", "text")
+    ahead = rows.withColumn("row", F.row_number().over(order)).withColumn("next_text", F.lead("text").over(order)).withColumn("next_own", F.lead("own").over(order))
     return ahead.where("guest = 0")
 
 
@@ -70,18 +70,19 @@ def fingerprint_versions(df: DataFrame, key: str = "doc_id", text: str = "text")
     """Fingerprint each text and an edited version of it, and compare them.
 
     In the edited version the last quarter of the characters is replaced by
-    the first as many of the next document's, by ascending key.  Gives (key,
+    the first as many of the next document's, by ascending key and text.  Gives (key,
     n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next); likeness is the share of common paragraphs, 1 for two texts
-    without any.  Null texts are empty, a null key comes first, keys are whole
-    numbers that don't repeat, and other columns are left out.
+    without any.  Null texts are empty, null keys come first, keys are whole
+    numbers, every row gives one row even if its key repeats, and other columns
+    are left out.
     """
     rows = df.select(F.coalesce(F.col(key).cast("long"), F.lit(_FIRST)).alias("place"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = _with_next(rows.withColumn("own", _digests(F.col("text"))))
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - quarter), F.substr("next_text", F.lit(1), quarter))
-    rows = rows.select("range", "place", size.cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
+    rows = rows.select("range", "row", "place", size.cast("long").alias("n_chars"), "own", "next_own", edited.alias("edited"))
     rows = rows.withColumn("changed", _digests(F.col("edited"))).withColumn("sha", F.sha2(F.col("edited").cast("binary"), 256)).drop("edited")
 
     # one row for each digest, kind of sketch and sign; facts about the document travel as rows too
@@ -89,19 +90,19 @@ def fingerprint_versions(df: DataFrame, key: str = "doc_id", text: str = "text")
     room = lambda other: F.pow(F.lit(2), F.ceil(F.log2(F.size("own") + F.size(other) + 1)) + 2)
     fixed = F.lit(FINGERPRINT_CELLS)
     shas = [F.conv(F.substr("sha", F.lit(16 * i + 1), F.lit(16)), 16, -10).cast("long") for i in range(4)]
-    facts = [*shas, F.col("n_chars"), *[F.size(c).cast("long") for c in ("own", "changed", "next_own")]]
+    facts = [*shas, F.col("n_chars"), *[F.size(c).cast("long") for c in ("own", "changed", "next_own")], F.col("place")]
     entries = F.concat(
         F.transform("own", entry(_OWN, 1, fixed)), F.transform("changed", entry(_EDITED, 1, fixed)),
         F.transform("own", entry(_PAIR_EDITED, 1, room("changed"))), F.transform("changed", entry(_PAIR_EDITED, -1, room("changed"))),
         F.transform("own", entry(_PAIR_NEXT, 1, room("next_own"))), F.transform("next_own", entry(_PAIR_NEXT, -1, room("next_own"))),
         F.array(*[F.struct(F.lit(_FACTS).alias("kind"), F.lit(i).alias("sign"), x.alias("key"), F.lit(1).cast("long").alias("cells")) for i, x in enumerate(facts)]))
-    flat = rows.select("range", "place", F.explode(entries).alias("e")).select("range", "place", "e.*")
+    flat = rows.select("range", "row", F.explode(entries).alias("e")).select("range", "row", "e.*")
     tables = F.when(F.col("kind") == _FACTS, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, range(3))))
     cells = flat.withColumn("table", F.explode(tables)).select(
-        "range", "place", "kind", "cells", F.when(F.col("kind") == _FACTS, F.col("sign").cast("long")).otherwise(_cell(F.col("key"), F.col("table"), F.col("cells"))).alias("cell"), F.col("sign").cast("long").alias("n"), "key")
+        "range", "row", "kind", "cells", F.when(F.col("kind") == _FACTS, F.col("sign").cast("long")).otherwise(_cell(F.col("key"), F.col("table"), F.col("cells"))).alias("cell"), F.col("sign").cast("long").alias("n"), "key")
 
     # everything of a document is in one range, so none of these groupings moves rows
-    group = lambda frame: frame.groupBy("range", "place", "kind", "cells", "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"))
+    group = lambda frame: frame.groupBy("range", "row", "kind", "cells", "cell").agg(F.sum("n").alias("n"), F.bit_xor("key").alias("key"))
     cells = group(cells)
     for turn in range(PEELS):
         table = turn % 3
@@ -112,15 +113,15 @@ def fingerprint_versions(df: DataFrame, key: str = "doc_id", text: str = "text")
                         *[F.struct(_cell(F.col("key"), F.lit(t), F.col("cells")).alias("cell"), (-F.col("n")).alias("n"), F.col("key").alias("key")) for t in range(3) if t != table])
         stay = F.array(F.struct("cell", "n", "key"))
         cells = cells.where(~pair | (F.col("n") != 0) | (F.col("key") != 0))
-        cells = group(cells.select("range", "place", "kind", "cells", F.explode(F.when(single, found).otherwise(stay)).alias("c")).select("range", "place", "kind", "cells", "c.*"))
+        cells = group(cells.select("range", "row", "kind", "cells", F.explode(F.when(single, found).otherwise(stay)).alias("c")).select("range", "row", "kind", "cells", "c.*"))
 
     fact = lambda i: F.max(F.when((F.col("kind") == _FACTS) & (F.col("cell") == i), F.col("key")))
     text_of = lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")
     sketch = lambda kind: F.array_join(F.transform(F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("cell", "n", "key")))), lambda c: F.concat_ws(".", F.hex(c["cell"]), F.hex(c["n"]), text_of(c["key"]))), "-")
     # digests that no cell gave away still show in the counts of the first subtable
     differing = lambda kind: F.coalesce(F.sum(F.when((F.col("kind") == kind) & (F.col("cell") < F.col("cells")), F.abs("n"))), F.lit(0))
-    out = cells.groupBy("range", "place").agg(
-        *[fact(i).alias(f"f{i}") for i in range(8)], sketch(_OWN).alias("fingerprint"), sketch(_EDITED).alias("edited_fingerprint"),
+    out = cells.groupBy("range", "row").agg(
+        *[fact(i).alias(f"f{i}") for i in range(len(facts))], sketch(_OWN).alias("fingerprint"), sketch(_EDITED).alias("edited_fingerprint"),
         differing(_PAIR_EDITED).alias("d_edited"), differing(_PAIR_NEXT).alias("d_next"))
 
     def likeness(other: str, differ: str) -> Column:
@@ -128,7 +129,7 @@ def fingerprint_versions(df: DataFrame, key: str = "doc_id", text: str = "text")
         return F.when(both == 0, 1.0).otherwise(F.greatest(F.lit(0.0), (both - F.col(differ)) / (both + F.col(differ))))
 
     return out.select(
-        F.when(F.col("place") != _FIRST, F.col("place")).alias(key), F.col("f4").alias("n_chars"), F.concat(*[text_of(F.col(f"f{i}")) for i in range(4)]).alias("edited_sha256"),
+        F.when(F.col("f8") != _FIRST, F.col("f8")).alias(key), F.col("f4").alias("n_chars"), F.concat(*[text_of(F.col(f"f{i}")) for i in range(4)]).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", likeness("f6", "d_edited").alias("near_edited"), likeness("f7", "d_next").alias("near_next"))
 
 

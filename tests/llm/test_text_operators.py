@@ -189,6 +189,17 @@ def test_sketch_likeness_equals_shared_paragraphs(docs, empty):
     assert paragraph_sketch.fingerprint_versions(empty).count() == 0
 
 
+def test_sketches_of_repeated_and_missing_ids(spark):
+    rows = [(None, "One. Two."), (None, "Three here."), (7, "Four. Five. Six."), (7, "Four. Five. Six."), (7, "Aa. Bb."), (9, "Seven."), (2, None)]
+    order = sorted(((-1 if i is None else i, t or "") for i, t in rows))
+    want = Counter()
+    for at, (i, text) in enumerate(order):
+        after, q = order[(at + 1) % len(order)][1], len(text) // 4
+        want[None if i < 0 else i, len(text), hashlib.sha256((text[:len(text) - q] + after[:q]).encode()).hexdigest(), 1.0 if text == after else 0.0] += 1
+    got = paragraph_sketch.fingerprint_versions(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"], r["near_next"]) for r in got) == want
+
+
 def test_secrets_found_by_pattern_and_by_field(spark):
     """Credentials here are random and open nothing."""
     rng = np.random.default_rng(8)
