@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabspark.llm import chat, merge_automaton, ngram_join, packing, paragraph_sketch, quality, repeated_text, secrets, token_table, warc, word_index
@@ -200,6 +201,13 @@ def test_sketches_of_repeated_and_missing_ids(spark):
     assert Counter((r["doc_id"], r["n_chars"], r["edited_sha256"], r["near_next"]) for r in got) == want
 
 
+def test_no_pair_of_different_texts_looks_alike(spark):
+    """So many pairs that in some of them both digests share all their cells."""
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    got = paragraph_sketch.fingerprint_versions(rows)
+    assert got.count() == 20_000 and got.where("near_next > 0 or near_edited > 0").count() == 0
+
+
 def test_secrets_found_by_pattern_and_by_field(spark):
     """Credentials here are random and open nothing."""
     rng = np.random.default_rng(8)
