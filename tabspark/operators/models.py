@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.columns import any_null, quoted
 from tabspark.functions.tails import normal_two_sided
-from tabspark.session import ship_package
+from tabspark.operators.newton import Model, NewtonResult, fit_models
 
 VEC = "__features"
-# up to this many tasks, per-task sums are added on the driver instead of by a grouped sum
-DIRECT_REDUCE_TASKS = 64
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = VEC) -> DataFrame:
@@ -42,116 +40,6 @@ def from_array(df: DataFrame, array_col: str, out: str = VEC) -> DataFrame:
 
 # ------------------------------------------------------------------ logistic models
 
-def _newton_pass(data: DataFrame, cols: list[str], label: str, beta: np.ndarray, intercept: bool):
-    """One distributed pass: X'WX, X'(mu - y) and the log-likelihood at ``beta``.
-
-    Each task reduces its Arrow batches to one (q x q) Hessian, a gradient and
-    a log-likelihood.  With many tasks a grouped sum over the q*q + q + 1
-    cells combines them, so only model-sized results are shuffled and
-    collected; with few tasks their arrays are added on the driver directly.
-    """
-    import pandas as pd
-
-    q = len(cols) + (1 if intercept else 0)
-    b = np.asarray(beta, dtype="float64")
-    safe = [f"c{i}" for i in range(len(cols))]
-    direct = data.rdd.getNumPartitions() <= DIRECT_REDUCE_TASKS
-
-    def run(batches):
-        hess = np.zeros((q, q))
-        grad = np.zeros(q)
-        ll = 0.0
-        seen = False
-        for pdf in batches:
-            seen = True
-            x = pdf[safe].to_numpy(dtype="float64")
-            if intercept:
-                x = np.hstack([x, np.ones((len(x), 1))])
-            y = pdf["label"].to_numpy(dtype="float64")
-            z = x @ b
-            mu = 0.5 * (1.0 + np.tanh(0.5 * z))
-            wgt = mu * (1.0 - mu)
-            grad += x.T @ (mu - y)
-            hess += (x * wgt[:, None]).T @ x
-            ll += float(np.sum(y * z - np.logaddexp(0.0, z)))
-        if seen:
-            vals = np.concatenate([hess.ravel(), grad, [ll]])
-            if direct:
-                yield pd.DataFrame({"v": [vals]})
-            else:
-                yield pd.DataFrame({"i": np.arange(q * q + q + 1), "v": vals})
-
-    ship_package(data.sparkSession)
-    sel = data.select(*[quoted(c).cast("double").alias(sc) for c, sc in zip(cols, safe)], F.col(label).cast("double").alias("label"))
-    v = np.zeros(q * q + q + 1)
-    if direct:
-        # one array per task: few enough tasks that their sum fits the driver
-        for (vals,) in sel.mapInPandas(run, "v array<double>").collect():
-            v += np.asarray(vals)
-    else:
-        rows = sel.mapInPandas(run, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
-        for i, val in rows:
-            v[i] = val
-    return v[: q * q].reshape(q, q), v[q * q: q * q + q], float(v[-1])
-
-
-@dataclass
-class NewtonResult:
-    beta: np.ndarray
-    hessian: np.ndarray
-    loglik: float
-    iterations: int
-    converged: bool
-
-
-def newton_logistic(data: DataFrame, cols: list[str], label: str, l2: float = 0.0, intercept: bool = True,
-                    init: np.ndarray | None = None, max_iter: int = 100, tol: float = 1e-9) -> NewtonResult:
-    """Minimise sum(log-loss) + l2 / 2 |w|^2 (intercept unpenalised) by Newton's method with step halving."""
-    safe = [f"x{i}" for i in range(len(cols))]
-    data = data.select(*[quoted(c).cast("double").alias(sc) for c, sc in zip(cols, safe)],
-                       F.col(label).cast("double").alias(label)).cache()
-    try:
-        return _newton(data, safe, label, l2, intercept, init, max_iter, tol)
-    finally:
-        data.unpersist()
-
-
-def _newton(data: DataFrame, cols: list[str], label: str, l2: float, intercept: bool,
-            init: np.ndarray | None, max_iter: int, tol: float) -> NewtonResult:
-    q = len(cols) + (1 if intercept else 0)
-    pen = np.full(q, l2)
-    if intercept:
-        pen[-1] = 0.0
-    beta = np.zeros(q) if init is None else np.asarray(init, dtype="float64").copy()
-    hess, grad, ll = _newton_pass(data, cols, label, beta, intercept)
-    obj = -ll + 0.5 * float(np.sum(pen * beta * beta))
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        g = grad + pen * beta
-        h = hess + np.diag(pen)
-        try:
-            step = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-        if not np.all(np.isfinite(step)):
-            break
-        # the Newton step at the current point is the distance to the optimum
-        if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(beta))):
-            converged = True
-            break
-        t = 1.0
-        for _ in range(30):
-            cand = beta - t * step
-            h2, g2, ll2 = _newton_pass(data, cols, label, cand, intercept)
-            obj2 = -ll2 + 0.5 * float(np.sum(pen * cand * cand))
-            if obj2 <= obj + 1e-12 * max(1.0, abs(obj)):
-                break
-            t *= 0.5
-        beta, hess, grad, ll, obj = cand, h2, g2, ll2, obj2
-    return NewtonResult(beta, hess + np.diag(pen), ll, it, converged)
-
-
 @dataclass
 class LogisticFit:
     features: list[str]
@@ -183,17 +71,84 @@ def logistic_regression(df: DataFrame, label: str, features: Sequence[str], c: f
     ``family='multinomial'`` fits one coefficient row per class (two classes)
     with the penalty on both rows; its optimum is the binary model with the
     penalty halved, split evenly between the two rows with opposite signs.
-    Labels other than 0 and 1 raise a ValueError there.
+    Labels other than 0 and 1 raise a ValueError there; ``softmax_regression``
+    takes any number of classes.
     """
     features = list(features)
     if family == "multinomial" and not df.where(~F.col(label).isin(0, 1)).isEmpty():
         raise ValueError(f"{label} has values other than 0 and 1")
-    l2 = 1.0 / c if family == "binomial" else 0.5 / c
-    res = newton_logistic(df, features, label, l2=l2, intercept=True, init=init, tol=tol)
+    data = df.select(*[quoted(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)], F.col(label).cast("double").alias("label")).cache()
+    try:
+        result, = fit_models(data, data.columns[:-1], "label", [Model(start=init)], l2=penalty(c, family), tol=tol)
+    finally:
+        data.unpersist()
+    return logistic_fit(result, features, family)
+
+
+def penalty(c: float, family: str) -> float:
+    """Weight of half the squared coefficients of class 1 against class 0."""
+    return 1.0 / c if family == "binomial" else 0.5 / c
+
+
+def logistic_fit(res: NewtonResult, features: Sequence[str], family: str) -> LogisticFit:
+    """The model behind a fit of class 1 against class 0."""
     w, b = res.beta[:-1], res.beta[-1]
     if family == "binomial":
-        return LogisticFit(features, w[None, :], np.array([b]), family, res.converged)
-    return LogisticFit(features, np.vstack([-w / 2.0, w / 2.0]), np.array([-b / 2.0, b / 2.0]), family, res.converged)
+        return LogisticFit(list(features), w[None, :], np.array([b]), family, res.converged)
+    return LogisticFit(list(features), np.vstack([-w / 2.0, w / 2.0]), np.array([-b / 2.0, b / 2.0]), family, res.converged)
+
+
+@dataclass
+class SoftmaxFit:
+    features: list[str]
+    classes: list
+    coefficients: np.ndarray  # classes x features
+    intercepts: np.ndarray
+    converged: bool = True
+
+    def scored(self, df: DataFrame) -> DataFrame:
+        """Add ``prediction``, the most probable class (ties: the smaller), and its ``probability``; NULL without any class."""
+        if not self.classes:
+            return df.select("*", F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("probability"))
+        margins = []
+        for w, b in zip(self.coefficients, self.intercepts):
+            z = F.lit(float(b))
+            for f, wi in zip(self.features, w):
+                z = z + F.lit(float(wi)) * quoted(f).cast("double")
+            margins.append(z)
+        held = df.withColumn("__z", F.array(*margins))
+        top = F.array_max("__z")
+        total = F.aggregate("__z", F.lit(0.0), lambda s, z: s + F.exp(z - top))
+        at = F.array_position("__z", top).cast("int")
+        return held.select(*[quoted(c) for c in df.columns], F.element_at(F.array(*map(F.lit, self.classes)), at).alias("prediction"),
+                           (F.lit(1.0) / total).alias("probability"))
+
+
+def softmax_regression(df: DataFrame, label: str, features: Sequence[str], c: float = 1.0, tol: float = 1e-9) -> SoftmaxFit:
+    """Multinomial logistic regression over all classes present, each with an intercept and a coefficient per feature.
+
+    Minimises the sum of log-losses + |w|^2 / (2 c) over the coefficients of all
+    classes; of the equally good intercepts it takes those that add up to 0.
+    Rows with a NULL label or feature are left out.
+    """
+    features = list(features)
+    rows = df.where(~any_null([*features, label]))
+    classes = sorted(r[0] for r in rows.select(quoted(label)).distinct().collect())
+    if len(classes) < 2:
+        return SoftmaxFit(features, classes, np.zeros((len(classes), len(features))), np.zeros(len(classes)))
+    code = F.array_position(F.array(*map(F.lit, classes)), quoted(label)) - 1
+    data = rows.select(*[quoted(f).cast("double").alias(f"f{i}") for i, f in enumerate(features)], code.alias("label")).cache()
+    try:
+        # two classes have one set of coefficients in a fit: half the penalty, shared between them
+        family = "multinomial" if len(classes) == 2 else "binomial"
+        result, = fit_models(data, data.columns[:-1], "label", l2=penalty(c, family), classes=len(classes), tol=tol)
+    finally:
+        data.unpersist()
+    if len(classes) == 2:
+        pair = logistic_fit(result, features, family)
+        return SoftmaxFit(features, classes, pair.coefficients, pair.intercepts, pair.converged)
+    beta = result.beta.reshape(len(classes), -1)
+    return SoftmaxFit(features, classes, beta[:, :-1], beta[:, -1] - beta[:, -1].mean(), result.converged)
 
 
 def score_logistic(fit: LogisticFit, df: DataFrame, keep: Sequence[str], at: float = 0.5) -> DataFrame:
@@ -208,15 +163,29 @@ LOGIT_SUMMARY_SCHEMA = ("feature string, coef double, std_err double, z double,
                         "ci_high double, log_likelihood double, aic double, bic double, pseudo_r2 double, converged boolean")
 # two-sided 95% normal quantile
 Z975 = 1.959964
+# least eigenvalue of the scaled information matrix for each row, below which features count as dependent
+RANK_TOLERANCE = 1e-11
+SEPARATION_PASSES = 20  # a fit that hasn't converged by then is tested for a plane between the classes
+SAME_SIDE = 1e-6
+
+
+def _separates(data: DataFrame, features: Sequence[str], direction: np.ndarray) -> bool:
+    """Whether no row lies on the wrong side of the plane across ``direction``, and some lie on the right one."""
+    z = F.lit(float(direction[-1]) if len(direction) > len(features) else 0.0)
+    for f, w in zip(features, direction):
+        z = z + F.lit(float(w)) * F.col(f)
+    side = data.agg(F.min(z * (2 * F.col("label") - 1)).alias("least"), F.max(F.abs(z)).alias("most")).first()
+    return side["most"] > 0 and side["least"] >= -SAME_SIDE * side["most"]
 
 
 def logit_summary(df: DataFrame, label: str, features: Sequence[str], intercept: bool = False,
                   max_iter: int = 100) -> DataFrame:
     """Unpenalised maximum-likelihood logit with standard errors from the inverse information matrix.
 
-    When the estimate does not exist - a rank-deficient design or separated
-    classes, which make Newton's method diverge - ``converged`` is false and
-    the numbers are NULL.
+    ``converged`` is false and the numbers are NULL when the estimate does not
+    exist: features that depend on each other linearly, or a plane that parts
+    the classes.  Features are fitted in units of their own size, so neither
+    test nor any other result depends on the units they come in.
     """
     spark = df.sparkSession
     features = list(features)
@@ -225,30 +194,41 @@ def logit_summary(df: DataFrame, label: str, features: Sequence[str], intercept:
                                  LOGIT_SUMMARY_SCHEMA)
     if any(f not in df.columns for f in features):
         return fail
-    data = df.select(*[quoted(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label))
-    st = data.agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("n1")).first()
-    n, n1 = st["n"], float(st["n1"] or 0.0)
-    if n == 0:
+    safe = [f"f{i}" for i in range(len(features))]
+    sizes = df.select(*[F.sqrt(F.avg(F.pow(quoted(f).cast("double"), 2))).alias(s) for f, s in zip(features, safe)],
+                      F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("double")).alias("n1")).first()
+    n, n1 = sizes["n"], float(sizes["n1"] or 0.0)
+    size = np.array([sizes[s] or 0.0 for s in safe])
+    if n == 0 or not np.all(size > 0):
         return fail
-    h0, _, _ = _newton_pass(data, features, label, np.zeros(len(names)), intercept)
-    eig = np.linalg.eigvalsh(h0)
-    if eig.min() <= 1e-10 * max(eig.max(), 1e-300):
-        return fail
-    res = newton_logistic(data, features, label, l2=0.0, intercept=intercept, max_iter=max_iter)
+    data = df.select(*[(quoted(f).cast("double") / F.lit(float(u))).alias(s) for f, s, u in zip(features, safe, size)],
+                     F.col(label).cast("double").alias("label")).cache()
+    try:
+        start, = fit_models(data, safe, "label", intercept=intercept, max_iter=0)
+        if np.linalg.eigvalsh(start.hessian).min() <= RANK_TOLERANCE * n:
+            return fail
+        res, = fit_models(data, safe, "label", intercept=intercept, max_iter=min(max_iter, SEPARATION_PASSES))
+        if not res.converged:
+            # where a plane parts the classes, steps across it go on for ever
+            if not np.all(np.isfinite(res.step)) or _separates(data, safe, res.step):
+                return fail
+            res, = fit_models(data, safe, "label", [Model(start=res.beta)], intercept=intercept, max_iter=max_iter)
+    finally:
+        data.unpersist()
     try:
-        cov = np.linalg.inv(res.hessian)
+        se = np.sqrt(np.diag(np.linalg.inv(res.hessian)))
     except np.linalg.LinAlgError:
         return fail
-    se = np.sqrt(np.diag(cov))
-    big = np.max(np.abs(res.beta)) > 50.0
-    if not res.converged or big or not np.all(np.isfinite(se)) or not np.all(np.isfinite(res.beta)):
+    if not res.converged or not np.all(np.isfinite(se)):
         return fail
+    unit = np.concatenate([size, [1.0]])[: len(names)]
+    coefficients, se = res.beta / unit, se / unit
     k = len(names)
     ll = res.loglik
     p = n1 / n
     ll0 = (n1 * math.log(p) if n1 > 0 else 0.0) + ((n - n1) * math.log(1 - p) if n - n1 > 0 else 0.0)
     pr2 = 1.0 - ll / ll0 if ll0 != 0 else None
-    base = spark.createDataFrame([(nm, float(c), float(s)) for nm, c, s in zip(names, res.beta, se)],
+    base = spark.createDataFrame([(nm, float(c), float(s)) for nm, c, s in zip(names, coefficients, se)],
                                  "feature string, coef double, std_err double")
     z = F.col("coef") / F.col("std_err")
     return base.select(
