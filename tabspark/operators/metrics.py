@@ -96,6 +96,22 @@ def roc_auc(df: DataFrame, label: str | Column, score: str | Column) -> DataFram
                                               F.col("w") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
+def roc_auc_by_group(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """The AUC of scores from 0 to 1 within each value of a whole-number column: group, n_pos, n_neg and auc.
+
+    All groups are ordered together, so one that holds most rows is spread like the rest.
+    """
+    table = df.where(F.col(label).isNotNull() & F.col(score).isNotNull()).groupBy(group, F.col(score).cast("double").alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+    place = table.withColumn("__at", F.col(group) + F.col("score"))
+    cum = with_running_totals(place, ["__at", group, "score"], ["neg"])
+    below = F.col("cum_neg") - 0.5 * F.col("neg")
+    sums = cum.groupBy(group).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"), F.sum(F.col("pos") * below).alias("w"),
+                                  F.min(F.col("cum_neg") - F.col("neg")).alias("earlier"))
+    won = F.col("w") - F.col("n_pos").cast("double") * F.col("earlier")
+    return sums.select(group, "n_pos", "n_neg", F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), won / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
+
+
 def roc_curve(df: DataFrame, label: str | Column, score: str | Column, drop_intermediate: bool = True) -> DataFrame:
     """Points (threshold, fpr, tpr) for each distinct score from highest to lowest after a (NULL, 0, 0) start.
 

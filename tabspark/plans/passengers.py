@@ -314,6 +314,15 @@ def tree_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return scored
 
 
+def class_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket class by a multinomial logistic model of the standardised other columns but survival, on the hold-out list."""
+    rows = prepared(spark, data_dir).withColumn("ticket_class", F.col("Pclass"))
+    scaled = _scaled(rows)
+    fit = models.softmax_regression(scaled.where(F.col("split") == "train"), "ticket_class", [f for f in FEATURES if f != "Pclass"])
+    scored = fit.scored(scaled.where(F.col("split") == "test"))
+    return scored.select("PassengerId", F.col("ticket_class").alias("Pclass"), "prediction", "probability")
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows comparing the linear, neural and tree models on the hold-out list."""
     prep = prepared(spark, data_dir).checkpoint()

@@ -396,7 +396,7 @@ FROM bins, r
 HANDPICKED = ["Pressure3pm", "Humidity3pm", "RainToday"]
 
 
-def _model_rows(spark: SparkSession, data_dir: str, measures: list[str]) -> DataFrame:
+def model_rows(spark: SparkSession, data_dir: str, measures: list[str]) -> DataFrame:
     """Current reports with RainToday/RainTomorrow as 1/0 and no NULL among the features and label."""
     cur = load_current(spark, data_dir, [m for m in measures if m != "RainToday"] + ["RainToday", "RainTomorrow"])
     out = cur.select("station_id", "obs_date", *[F.col(m) for m in measures if m != "RainToday"],
@@ -408,7 +408,7 @@ def rain_softmax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-class multinomial logistic model of tomorrow's rain on all rows: coefficients per class and term."""
     from tabspark.operators.models import logistic_regression
 
-    rows = _model_rows(spark, data_dir, HANDPICKED)
+    rows = model_rows(spark, data_dir, HANDPICKED)
     fit = logistic_regression(rows, "label", HANDPICKED, c=1.0, family="multinomial")
     out = []
     for cls in (0, 1):
@@ -432,7 +432,7 @@ def rain_model_handpicked(spark: SparkSession, data_dir: str, out_dir: str | Non
     from tabspark.operators.models import logistic_regression, score_logistic
     from tabspark.operators.sampling import train_test_split
 
-    rows = _model_rows(spark, data_dir, HANDPICKED)
+    rows = model_rows(spark, data_dir, HANDPICKED)
     split = train_test_split(rows, ["station_id", "obs_date"], 0.3, 0).checkpoint()
     fit = logistic_regression(split.where(F.col("side") == "train"), "label", HANDPICKED, c=1.0, family="multinomial")
     scored = score_logistic(fit, split.where(F.col("side") == "test"), ["station_id", "obs_date", "label"]).checkpoint()
@@ -451,7 +451,7 @@ def rain_model_rfe(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     from tabspark.session import checkpoint_root
     from tabspark.sources.sink import write_run
 
-    rows = _model_rows(spark, data_dir, RFE_FEATURES).withColumn(
+    rows = model_rows(spark, data_dir, RFE_FEATURES).withColumn(
         "row_key", F.concat_ws("|", F.col("station_id").cast("string"), F.col("obs_date").cast("string")))
     split = train_test_split(rows, ["station_id", "obs_date"], 0.3, 0).checkpoint()
     train = split.where(F.col("side") == "train").select(

@@ -72,6 +72,72 @@ def test_logit_summary_flags_separation_and_rank_deficiency(spark):
     assert not rows[0]["converged"] and rows[0]["coef"] is None
 
 
+def test_logit_summary_ignores_units(spark):
+    df, x, y, cols = _data(spark, seed=2)
+    before = {r["feature"]: r for r in models.logit_summary(df, "y", cols, intercept=True).collect()}
+    small = df.withColumn("x2", df.x2 * 1e-3).withColumn("x3", df.x3 * 1e6)
+    after = {r["feature"]: r for r in models.logit_summary(small, "y", cols, intercept=True).collect()}
+    for c, r in after.items():
+        unit = {"x2": 1e3, "x3": 1e-6}.get(c, 1.0)
+        assert r["converged"] and abs(before["x2"]["coef"]) > 0.1
+        assert r["coef"] == pytest.approx(before[c]["coef"] * unit, rel=1e-7)
+        assert r["std_err"] == pytest.approx(before[c]["std_err"] * unit, rel=1e-7)
+        assert (r["p_value"], r["aic"]) == pytest.approx((before[c]["p_value"], before[c]["aic"]), rel=1e-6)
+
+
+def test_logit_summary_flags_a_flag_that_decides(spark):
+    # rows with the flag are all positive, the others overlap: its coefficient has no finite best value
+    rng = np.random.default_rng(8)
+    rows = [(float(v), int(f), int(f or v + rng.logistic() > 0)) for v, f in zip(rng.normal(size=300), rng.integers(0, 2, 300))]
+    df = spark.createDataFrame(rows, "x double, flag int, y int")
+    assert not models.logit_summary(df, "y", ["x", "flag"], intercept=True).first()["converged"]
+    # a steep but overlapping border has one, however large
+    v = np.linspace(-1, 1, 401)
+    steep = (v > 0).astype(int)
+    steep[[199, 201]] = steep[[201, 199]]
+    row = models.logit_summary(spark.createDataFrame(list(zip(v.tolist(), steep.tolist())), "x double, y int"), "y", ["x"]).first()
+    b, _ = _newton_numpy(v[:, None], steep, 1e-12, intercept=False)
+    assert row["converged"] and row["coef"] > 100 and row["coef"] == pytest.approx(b[0], rel=1e-5)
+
+
+def _softmax_gradient(x, own, w, c):
+    """Slope of the summed log-loss plus |w|^2 / (2 c) at class-by-feature coefficients ``w``, whose last column is the intercept."""
+    z = x @ w.T
+    share = np.exp(z - z.max(axis=1, keepdims=True))
+    share /= share.sum(axis=1, keepdims=True)
+    return (share - own).T @ x + np.column_stack([w[:, :-1] / c, np.zeros(len(w))]), share
+
+
+@pytest.mark.parametrize("classes", [(1, 2, 3), (0, 4), (2, 3, 5, 7)])
+def test_softmax_is_at_the_optimum(spark, classes):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(500, 3)) * [1.0, 4.0, 0.2]
+    y = np.array(classes)[np.argmax(x @ rng.normal(size=(3, len(classes))) + rng.gumbel(size=(500, len(classes))), axis=1)]
+    df = spark.createDataFrame([(*map(float, r), int(t)) for r, t in zip(x, y)] + [(None, 1.0, 1.0, 9)], "a double, b double, c double, y int")
+    fit = models.softmax_regression(df, "y", ["a", "b", "c"], c=2.0)
+    assert fit.classes == list(classes) and fit.converged
+    w = np.column_stack([fit.coefficients, fit.intercepts])
+    # the objective is convex, so a slope of zero is its only optimum
+    slope, share = _softmax_gradient(np.column_stack([x, np.ones(500)]), y[:, None] == np.array(classes), w, 2.0)
+    assert np.max(np.abs(slope)) < 1e-5 and abs(fit.intercepts.sum()) < 1e-8
+    got = fit.scored(df.where("a is not null")).collect()
+    assert [r["prediction"] for r in got] == np.array(classes)[share.argmax(axis=1)].tolist()
+    assert np.allclose([r["probability"] for r in got], share.max(axis=1))
+
+
+def test_rfe_equals_one_fit_at_a_time(spark):
+    df, x, y, cols = _data(spark, n=300, seed=11, noise_cols=9)
+    left, dropped = list(range(len(cols))), []
+    while len(left) > 2:
+        b, _ = _newton_numpy(x[:, left], y, 1.0)
+        for j in sorted(np.argsort(np.abs(b[:-1]))[: min(2, len(left) - 2)].tolist(), key=lambda j: abs(b[j])):
+            dropped.append(left[j])
+        left = [i for i in left if i not in dropped]
+    ranking, kept = rfe(df, "y", cols, n_select=2, step=2)
+    assert kept == [cols[i] for i in left]
+    assert {r["feature"]: r["rank"] for r in ranking.collect()} == {cols[i]: 1 for i in left} | {cols[i]: 1 + len(dropped) - k for k, i in enumerate(dropped)}
+
+
 def test_rfe_drops_noise(spark):
     df, x, y, cols = _data(spark, n=600, seed=3, noise_cols=3)
     ranking, kept = rfe(df, "y", cols, n_select=3)

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tabspark.plans import bank, weather
+from tabspark.plans import bank, rain_checks, weather
 
 TABLES = ["weather_obs", "bank_contacts", "passengers_train", "passengers_test"]
 
@@ -25,6 +25,7 @@ CASES = [
     (weather.max_temp_within_sd, weather.MAX_TEMP_WITHIN_SD_SQL),
     (weather.humidity_auc, weather.HUMIDITY_AUC_SQL),
     (weather.rainfall_histogram, weather.RAINFALL_HISTOGRAM_SQL),
+    (rain_checks.rain_label_audit, rain_checks.RAIN_LABEL_AUDIT_SQL),
     (bank.table_shape, bank.TABLE_SHAPE_SQL),
     (bank.education_levels, bank.EDUCATION_LEVELS_SQL),
     (bank.y_counts, bank.Y_COUNTS_SQL),
