@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.columns import encode_values, quoted
 from tabspark.operators import correlation, distributions, inference, metrics, models, prepare
+from tabspark.operators.least_squares import anova_terms
 from tabspark.session import checkpoint_root
 from tabspark.sources.sink import write_run
 from tabspark.sources.tables import PASSENGERS, read_table
@@ -95,6 +96,11 @@ def fare_class_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return _anova(load_train(spark, data_dir))
 
 
+def fare_terms_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes explain the fare once all the others are accounted for."""
+    return anova_terms(load_train(spark, data_dir), "Fare", ["Pclass", "Sex", "Embarked"], ["Age", "SibSp", "Parch"])
+
+
 def fare_tukey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey HSD comparisons of mean fare between every pair of classes."""
     return inference.tukey_hsd(load_train(spark, data_dir), "Fare", "Pclass")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tabspark.functions.columns import any_null, nan_to_null, parse_ymd, quoted, trim_ws, yes_no
 from tabspark.operators import correlation, distributions, metrics, profile
+from tabspark.operators.least_squares import ols_fit
 from tabspark.sources.tables import WEATHER_MEASURES, WEATHER_OBS, read_table
 
 WEATHER_COLUMNS = [f.name for f in WEATHER_OBS.fields]
@@ -393,6 +394,11 @@ FROM bins, r
 
 # ------------------------------------------------------------------ rain models
 
+def evaporation_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each other measure adds to a day's evaporation when the rest stay equal, over the complete reports."""
+    return ols_fit(load_current(spark, data_dir, WEATHER_MEASURES), "Evaporation", [m for m in WEATHER_MEASURES if m != "Evaporation"])
+
+
 HANDPICKED = ["Pressure3pm", "Humidity3pm", "RainToday"]
 
 
