@@ -315,7 +315,7 @@ def smote_train_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smote_train_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SMOTE with approximate neighbours from one round of banded projection search."""
+    """SMOTE with neighbours from a vector's own cell and the few nearest ones."""
     return smote_train(spark, data_dir, exact=False)
 
 
