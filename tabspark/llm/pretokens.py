@@ -11,46 +11,36 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
 from tabspark.llm.words import mix, text_buffer
 
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 17  # work arrays take about 100 times as much, and workers keep what they once took
 LETTER, DIGIT, OTHER, SPACE = 0, 1, 2, 3
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 # between a letter or digit and a following plain space and letter no piece goes on
 _CUT = re.compile(r"[a-z0-9](?= [a-zA-Z])")
+_CASED = 0xA000  # code points from here on go to the library's own normaliser
 _WHITE = [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 class _Characters:
-    """Class, hash value and lower case of every code point, built once per process."""
+    """Class of every code point, and the powers that hash pieces; built once per process."""
 
     _made: "_Characters | None" = None
 
     def __init__(self) -> None:
         n = 0x110000
-        first = bytes(map(ord, (unicodedata.category(chr(c))[0] for c in range(n))))
-        kinds = np.frombuffer(first, np.uint8)
-        self.kind = np.where(kinds == ord("L"), LETTER, np.where(kinds == ord("N"), DIGIT, OTHER)).astype(np.uint8)
+        self.kind = np.full(n, OTHER, np.uint8)
+        for start in range(0, n, 1 << 14):
+            first = bytes(map(ord, (unicodedata.category(chr(c))[0] for c in range(start, min(n, start + (1 << 14))))))
+            found = np.frombuffer(first, np.uint8)
+            self.kind[start : start + len(found)] = np.where(found == ord("L"), LETTER, np.where(found == ord("N"), DIGIT, OTHER))
         self.kind[_WHITE] = SPACE
-        self.value = mix(np.arange(1, n + 1, dtype=np.uint64))
-        self.lower = np.arange(n, dtype=np.uint32)
-        # code points whose lower case is longer, or which composition may change, need the library's own normaliser
-        self.plain = np.ones(n, bool)
-        self.plain[0x300:] = False
-        for a in range(0x300):
-            low = chr(a).lower()
-            self.lower[a] = ord(low[0])
-            self.plain[a] = len(low) == 1
-        for a, b in ((0x370, 0x530), (0x2010, 0x2028), (0x20A0, 0x20C0), (0x4E00, 0x9FA6), (0x3041, 0x3097)):
-            for c in range(a, b):
-                low = chr(c).lower()
-                self.lower[c] = ord(low[0])
-                self.plain[c] = len(low) == 1 and unicodedata.normalize("NFC", chr(c)) == chr(c) and unicodedata.combining(chr(c)) == 0
         up = np.full(PIECE_CHARS + 1, _BASE, np.uint64)
         down = np.full(PIECE_CHARS + 1, _INVERSE, np.uint64)
         up[0] = down[0] = 1
@@ -63,6 +53,27 @@ class _Characters:
         return cls._made
 
 
+@lru_cache(maxsize=1)
+def _lower_case() -> tuple[np.ndarray, np.ndarray]:
+    """Lower case of each code point, and whether the table may be used for it.
+
+    Code points whose lower case is longer, or which composition may change,
+    need the library's own normaliser.
+    """
+    lower = np.arange(_CASED, dtype=np.uint32)
+    plain = np.zeros(_CASED + 1, bool)
+    for a in range(0x300):
+        low = chr(a).lower()
+        lower[a] = ord(low[0])
+        plain[a] = len(low) == 1
+    for a, b in ((0x370, 0x530), (0x2010, 0x2028), (0x20A0, 0x20C0), (0x4E00, 0x9FA6), (0x3041, 0x3097)):
+        for c in range(a, b):
+            low = chr(c).lower()
+            lower[c] = ord(low[0])
+            plain[c] = len(low) == 1 and unicodedata.normalize("NFC", chr(c)) == chr(c) and unicodedata.combining(chr(c)) == 0
+    return lower, plain
+
+
 def ragged_take(flat: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join the slices ``flat[at : at + size]``; also return where each starts, and the total length."""
     total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
@@ -118,65 +129,75 @@ class TextEncoder:
     ``encode_pieces`` maps a list of pieces to their ids; ``encode_text`` does
     the same for a whole text and takes those with ``markers`` (special tokens
     written out in the text) or rare characters.  At most ``remember`` pieces
-    are kept between calls.
+    are kept between calls; beyond, the half that was used last stays.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Sequence[Sequence[int]]], encode_text: Callable[[str], Sequence[int]],
-                 markers: Sequence[str], lead_space: bool, lower: bool = False, remember: int = 200_000) -> None:
+                 markers: Sequence[str], lead_space: bool, lower: bool = False, remember: int = 600_000) -> None:
         self.encode_pieces, self.encode_text = encode_pieces, encode_text
         self.markers = [m.encode() for m in markers]
         self.lead_space, self.lower, self.remember = lead_space, lower, remember
-        self._forget()
+        # known pieces in order of their hashes: where their ids are, how many, and the call that last used them
+        self.hashes, self.at, self.size, self.used = np.zeros(0, np.uint64), *np.zeros((3, 0), np.int32)
+        self.ids, self.filled, self.calls = np.zeros(1 << 16, np.int32), 0, 0
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.used = np.zeros(1 << 20, np.int32), 0
-        self.at, self.size = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int32)
+        keep = np.sort(np.argpartition(-self.used, self.remember // 2)[: self.remember // 2])
+        self.ids, total = ragged_take(self.ids, self.at[keep], self.size[keep])
+        self.hashes, self.size, self.used = self.hashes[keep], self.size[keep], self.used[keep]
+        self.at, self.filled = total[:-1].astype(np.int32), len(self.ids)
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        if len(self.hashes) + len(hashes) > self.remember and len(self.hashes) > self.remember // 2:
+            self._forget()
         made = self.encode_pieces(pieces)
-        flat = np.fromiter((i for ids in made for i in ids), np.int32)
         size = np.fromiter(map(len, made), np.int32, len(made))
-        n = len(self.known)
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + len(size) > len(self.at):
-            self.at, self.size = (np.concatenate([x, np.zeros_like(x)]) for x in (self.at, self.size))
-        self.ids[self.used : self.used + len(flat)] = flat
-        self.at[n : n + len(size)] = self.used + np.cumsum(size) - size
-        self.size[n : n + len(size)] = size
-        self.used += len(flat)
-        self.known.update(zip(keys, range(n, n + len(keys))))
+        stop = self.filled + int(size.sum())
+        if stop > len(self.ids):
+            self.ids = np.concatenate([self.ids[: self.filled], np.zeros(max(stop, self.filled // 2), np.int32)])
+        self.ids[self.filled : stop] = np.fromiter((i for ids in made for i in ids), np.int32, stop - self.filled)
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.at = np.insert(self.at, place, self.filled + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.used = np.insert(self.used, place, self.calls)
+        self.filled = stop
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where sorted hashes are among the known ones, and whether they are."""
+        place = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = place < len(self.hashes)
+        known[inside] = self.hashes[place[inside]] == hashes[inside]
+        return place, known
 
     def _encode(self, chars: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of several documents in a row, and how many each has."""
         c = _Characters.get()
         if self.lower:
-            chars = c.lower[chars]
+            chars = _lower_case()[0][chars]
         start, end = cut_pieces(chars, rows, self.lead_space)
-        sums = np.zeros(len(chars) + 1, np.uint64)
-        if len(chars) <= PIECE_CHARS:
-            np.cumsum(c.value[chars] * c.up[: len(chars)], out=sums[1:])
-            hashes = mix((sums[end] - sums[start]) * c.down[start])
-        else:
+        if len(chars) > PIECE_CHARS:
             raise ValueError("piece too long")
-        distinct, which, back = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > self.remember:
-            self._forget()
-        keys = distinct.tolist()
-        slots = [self.known.get(k, -1) for k in keys]
-        new = [i for i, s in enumerate(slots) if s < 0]
-        if new:
+        sums = np.zeros(len(chars) + 1, np.uint64)
+        np.cumsum((chars.astype(np.uint64) + np.uint64(1)) * c.up[: len(chars)], out=sums[1:])
+        distinct, which, back = np.unique(mix((sums[end] - sums[start]) * c.down[start]), return_index=True, return_inverse=True)
+        self.calls += 1
+        place, known = self._places(distinct)
+        self.used[place[known]] = self.calls
+        if not known.all():
             text = chars.astype("<u4").tobytes()
-            a, b = start[which[new]] * 4, end[which[new]] * 4
-            n = len(self.known)
-            self._learn([keys[i] for i in new], [text[x:y].decode("utf-32-le") for x, y in zip(a.tolist(), b.tolist())])
-            for k, i in enumerate(new):
-                slots[i] = n + k
-        slot = np.array(slots, np.int64)[back]
-        ids, total = ragged_take(self.ids, self.at[slot], self.size[slot])
+            new = which[~known]
+            self._learn(distinct[~known], [text[x:y].decode("utf-32-le") for x, y in zip((start[new] * 4).tolist(), (end[new] * 4).tolist())])
+            place, known = self._places(distinct)
+        place = place[back]
+        ids, total = ragged_take(self.ids, self.at[place], self.size[place])
         return ids, np.diff(total[np.searchsorted(start, np.append(rows, len(chars)))])
 
+    def _is_plain(self, raw: bytes, chars: np.ndarray) -> bool:
+        """Whether a text can be cut here: without special tokens or, in lower case, rare characters."""
+        return not any(m in raw for m in self.markers) and not (self.lower and not _lower_case()[1][np.minimum(chars, _CASED)].all())
+
     def long_text(self, text: str) -> list[int]:
         """Ids of one text of any length, cut only where no piece can span the cut."""
         out: list[int] = []
@@ -196,13 +217,12 @@ class TextEncoder:
     def column(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (ids, number of ids per row) for runs of rows that cover the column in order."""
         data, ends = text_buffer(texts)
-        c = _Characters.get()
         row, n = 0, len(ends) - 1
         while row < n:
             stop = max(row + 1, int(np.searchsorted(ends, ends[row] + PIECE_CHARS, "right")) - 1)
             raw = data[ends[row] : ends[stop]].tobytes()
             chars = np.frombuffer(raw.decode("utf-8").encode("utf-32-le"), np.uint32)
-            hard = any(m in raw for m in self.markers) or len(chars) > PIECE_CHARS or self.lower and not c.plain[chars].all()
+            hard = len(chars) > PIECE_CHARS or not self._is_plain(raw, chars)
             if hard and stop > row + 1:
                 for i in range(row, stop):
                     yield from self._one(data[ends[i] : ends[i + 1]].tobytes())
@@ -216,8 +236,9 @@ class TextEncoder:
     def _one(self, raw: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         text = raw.decode("utf-8")
         chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        if any(m in raw for m in self.markers) or len(chars) > PIECE_CHARS or self.lower and not _Characters.get().plain[chars].all():
-            ids = np.asarray(self.encode_text(text), np.int32)
+        plain = self._is_plain(raw, chars)
+        if not plain or len(chars) > PIECE_CHARS:
+            ids = np.asarray(self.long_text(text) if plain else self.encode_text(text), np.int32)
             yield ids, np.array([len(ids)])
         elif len(chars):
             yield self._encode(chars, np.zeros(1, np.int64))

@@ -5,6 +5,8 @@ copies of a window have to meet in one shard: the least hash among its short
 word runs is the same in every copy, so it names the shard.  Neighbouring
 windows mostly share that run and travel together as one passage.  Each shard
 builds a compressed full-text index over its passages and searches it for them.
+The index knows words by 16 bits of their hashes; what it finds counts only if
+the hash of the whole window, which travels along, occurs twice as well.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def _least_in_each(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _passages(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of up to ``size`` windows with one anchor: text, first window, number of windows, anchor, digest, words."""
+    """Runs of up to ``size`` windows with one anchor: text, first window, number of windows, anchor, digest, words, hashes of the windows."""
     anchor_words = min(ANCHOR_WORDS, size)
     for row, hashes, counts in word_hashes(texts):
         if len(hashes) < size:
@@ -54,14 +56,26 @@ def _passages(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         length = np.diff(first, append=len(inside))
         window = windows(hashes, size)
         digest = mix(window[inside[first]] + mix(window[inside[first] + length - 1] + length.astype(np.uint64)))
-        words = ragged_take((hashes >> np.uint64(32)).astype("<u4"), inside[first], length + size - 1)[0]
-        yield row + text[first], inside[first] - (ends - counts)[text[first]], length, anchor[first], digest, words
+        words = ragged_take((hashes >> np.uint64(48)).astype("<u2"), inside[first], length + size - 1)[0]
+        yield row + text[first], inside[first] - (ends - counts)[text[first]], length, anchor[first], digest, words, window[inside]
+
+
+def _confirmed(window: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The parts of runs of windows whose hashes occur twice: which run, how far into it, how many windows."""
+    hashes, total = ragged_take(window, first, count)
+    _, back, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    twice = times[back] > 1
+    run = np.repeat(np.arange(len(count)), count)
+    fresh = np.concatenate([[True], run[1:] != run[:-1]]) if len(run) else np.zeros(0, bool)
+    starts = np.flatnonzero(twice & (fresh | ~np.concatenate([[False], twice[:-1]])))
+    stops = np.flatnonzero(twice & np.concatenate([fresh[1:] | ~twice[1:], [True]])) + 1
+    return run[starts], starts - total[run[starts]], stops - starts
 
 
 def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, start, length): runs of windows of a text whose word sequence also starts elsewhere."""
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u4", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
+    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u2", "windows": "<u4", "windows_high": "<u2", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
 
     @frees_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +83,7 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
             parts = list(_passages(batch.column(1), size))
             if not parts:
                 continue
-            row, start, length, anchor, digest, words = (np.concatenate(x) for x in zip(*parts))
+            row, start, length, anchor, digest, words, window = (np.concatenate(x) for x in zip(*parts))
             key = batch.column(0).to_numpy()[row]
             # equal passages in one batch are known to be repeated, and one of them stands for all
             _, first, which, copies = np.unique(digest, return_index=True, return_inverse=True, return_counts=True)
@@ -79,7 +93,9 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
             edge, told_edge = (np.searchsorted(shard[x], np.arange(shards + 1, dtype=np.uint64)) for x in (sent, told))
             sizes = length + size - 1
             moved, total = ragged_take(words, (np.cumsum(sizes) - sizes)[sent], sizes[sent])
+            hashes, windows_before = ragged_take(window, (np.cumsum(length) - length)[sent], length[sent])
             columns = [(key[sent], edge), (start[sent], edge), (length[sent], edge), (anchor[sent] >> np.uint64(32), edge), (moved, total[edge]),
+                       (hashes & np.uint64(0xFFFFFFFF), windows_before[edge]), (hashes >> np.uint64(48), windows_before[edge]),
                        (key[told], told_edge), (start[told], told_edge), (length[told], told_edge)]
             packed = [binary_array(x.astype(kind), at * np.dtype(kind).itemsize) for (x, at), kind in zip(columns, kinds.values())]
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), *packed], ["shard", *kinds])
@@ -96,7 +112,8 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
         spans = lambda *columns: pa.RecordBatch.from_arrays([pa.array(x.astype(t)) for x, t in zip(columns, ("i8", "i4", "i4"))], ["key", "start", "length"])
         yield spans(got["known_keys"], got["known_starts"], got["known_lengths"])
         sizes = got["lengths"].astype(np.int64) + size - 1
-        at = np.cumsum(sizes) - sizes
+        at, window_at = np.cumsum(sizes) - sizes, np.cumsum(got["lengths"], dtype=np.int64) - got["lengths"]
+        window = got.pop("windows").astype(np.uint64) | got.pop("windows_high").astype(np.uint64) << np.uint64(32)
         order = np.argsort(got["anchors"], kind="stable")
         anchor, total = got["anchors"][order], np.cumsum(sizes[order])
         lo = 0
@@ -105,6 +122,8 @@ def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
             hi = int(np.searchsorted(anchor, anchor[full], "right"))
             part = order[lo:hi]
             passage, first, count = repeated_windows(ragged_take(got["words"], at[part], sizes[part])[0], sizes[part], size)
+            run, skipped, count = _confirmed(window, window_at[part[passage]] + first, count)
+            passage, first = passage[run], first[run] + skipped
             yield spans(got["keys"][part[passage]], got["starts"][part[passage]] + first, count)
             lo = hi
 

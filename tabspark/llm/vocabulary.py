@@ -25,6 +25,11 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def read_settings(vocabulary: str) -> dict:
+    """A tokenizer file without its model, which comes last and is too large to parse for a few settings."""
+    return json.loads(vocabulary[: vocabulary.index('"model"')].rstrip().rstrip(",") + "}")
+
+
 def split_style(config: dict) -> tuple[bool, bool]:
     """(white space is kept, text is lower-cased) of a tokenizer file's own splitting rule."""
     split = config["pre_tokenizer"]
@@ -43,7 +48,7 @@ def library_encoder(vocabulary: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    model, config = tokenizer.model, json.loads(vocabulary)
+    model, config = tokenizer.model, read_settings(vocabulary)
 
     def pieces(texts: list[str]) -> list[list[int]]:
         joined = _SEPARATOR.join(map(str.encode, texts)).decode("latin-1").translate(BYTE_CHARS)

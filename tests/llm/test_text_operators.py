@@ -139,6 +139,26 @@ def test_repeated_windows_go(docs, empty):
     assert repeated_text.without_repeated_passages(empty).count() == 0
 
 
+def test_words_with_like_hashes_are_different(spark):
+    from tabspark.llm.words import word_hashes
+
+    import pyarrow as pa
+
+    names = [f"serial{i}" for i in range(100_000)]
+    hashes = np.concatenate([h for _, h, _ in word_hashes(pa.array(names))])
+    order = np.argsort(hashes)
+    closest = np.flatnonzero(hashes[order][1:] >> np.uint64(32) == hashes[order][:-1] >> np.uint64(32))
+    assert len(closest)  # pairs that share 32 bits
+    a, b = names[order[closest[0]]], names[order[closest[0] + 1]]
+    base = [f"part{i}" for i in range(34)]
+    rows = [(" ".join([f"t{t}", *base[: at - 1], name, *base[at - 1 : 33]]),) for t, at in enumerate((1, 17, 34)) for name in (a, b)]
+    rows = [(r.replace("part", f"p{i // 2}q"),) for i, (r,) in enumerate(rows)]  # only the two texts of a pair are alike
+    cut = repeated_text.without_repeated_passages(spark.createDataFrame(rows, "text string")).collect()
+    assert [(r["cut"]["n_words"], r["cut"]["n_removed"]) for r in cut] == [(35, 0)] * 6
+    twice = repeated_text.without_repeated_passages(spark.createDataFrame(rows + [(rows[0][0] + " and more",)], "text string")).collect()
+    assert sorted(r["cut"]["n_removed"] for r in twice) == [0] * 5 + [35] * 2
+
+
 def test_word_index_finds_all_repeated_windows():
     rng = np.random.default_rng(1)
     for _ in range(60):
