@@ -153,7 +153,7 @@ def repaired_chats(df: DataFrame, key: str = "conv_id", turn: str = "turn", role
         start = b[0]["start"] if b[0]["start"] is not None else START
         _, steps = repair([r["role"] for r in b], start, b[0]["end"])
         pieces = render([r["text"] for r in b], steps, start, b[0]["last"] is not False)
-        return [{"conversation": r["conversation"], "turn": r["turn"], "place": (r["block"] % 2**40) * 2**20 + i, "role": NAMES[s[0]], "action": s[1], "inserted": NAMES.get(s[2]), "rendered": p}
+        return [{"conversation": r["conversation"], "turn": r["turn"], "place": max(-(2**40), min(r["block"], 2**40)) * 2**20 + i, "role": NAMES[s[0]], "action": s[1], "inserted": NAMES.get(s[2]), "rendered": p}
                 for i, (r, s, p) in enumerate(zip(b, steps, pieces))]
 
     done = dealt(rows.join(between, ["conversation", "block"], "left")).mapInArrow(

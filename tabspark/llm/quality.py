@@ -25,6 +25,10 @@ MAX_CHARACTER_DISTANCE = 0.22
 # Below the distance of a text without common words (0.20 from Spanish); 99 % of texts labelled good are nearer.
 MAX_WORD_DISTANCE = 0.19
 
+# Least share of common words in the average text of a language; less isn't a language that they could tell.
+MIN_COMMON_SHARE = 0.04
+MAX_LANGUAGES = 64
+
 # Kinds of characters, each by what it leaves out; white space is counted too, and all others are one more kind.
 CHARACTER_KINDS = {"upper": "[^A-Z]+", "digit": "[^0-9]+", "accented": r"[^\x{80}-\x{10FFFF}]+", "symbol": "[^#*$%&|<>]+"}
 
@@ -97,8 +101,10 @@ def judged_documents(df: DataFrame, key: str = "doc_id", text: str = "text", lan
 
     Languages are the levels of ``language``; their references are averages
     over all documents of at least MIN_COMPARED_WORDS words that pass the
-    first two rules.  Null languages form one more level.  With no such
-    document nothing is compared.  Rows keep their number; other columns are
+    first two rules.  Null languages form one more level.  Levels whose
+    average has hardly any common words, such as junk under a tag of its own,
+    are no reference, and neither are those beyond the MAX_LANGUAGES largest.
+    Without any reference nothing is compared.  Rows keep their number; other columns are
     left out.
     """
     measured = stored(document_measures(df.select(F.col(key), F.col(language).alias("language"), F.col(text).alias("text")), "text").drop("text"), "measures")
@@ -106,8 +112,9 @@ def judged_documents(df: DataFrame, key: str = "doc_id", text: str = "text", lan
     judged = measured.withColumn("base_failed", failed)
     sizes = {"characters": len(CHARACTER_KINDS) + 2, "common": len(COMMON_WORDS) + 1}
     means = {c: F.array(*[F.avg(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in sizes.items()}
-    # one small row for each language
-    references = judged.where(~F.col("base_failed") & (F.col("n_words") >= MIN_COMPARED_WORDS)).groupBy("language").agg(*means.values()).collect()
+    levels = judged.where(~F.col("base_failed") & (F.col("n_words") >= MIN_COMPARED_WORDS)).groupBy("language").agg(F.count("*").alias("n"), *means.values())
+    spoken = 1 - F.element_at("common", -1) >= MIN_COMMON_SHARE
+    references = levels.where(spoken).orderBy(F.desc("n"), "language").limit(MAX_LANGUAGES).collect()
     nearest = {}
     for c in sizes:
         each = [_distance(F.col(c), F.array(*[F.lit(float(x)) for x in r[c]])) for r in references]

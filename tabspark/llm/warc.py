@@ -39,7 +39,7 @@ def write_archive(pages: DataFrame, path: str, key: str = "page_id", uri: str =
     The payload is ``html`` in UTF-8, empty if null.  Of the pages with equal
     payloads of at least MIN_REVISIT_BYTES, that with the largest key is the
     response and the others refer to it.  Repeated rows give equal records,
-    which count as one when read.  Other columns are left out.
+    which are read as a row each.  Other columns are left out.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("page"), F.coalesce(F.col(uri), F.lit("")).alias("uri"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
@@ -75,8 +75,8 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:end].decode("utf-8").split("\r\n")[1:])
-        fields = {k.lower(): v for k, v in fields.items()}
+        lines = (line.partition(":") for line in data[at:end].decode("utf-8").split("\r\n")[1:])
+        fields = {name.lower(): value.strip() for name, _, value in lines}
         size = int(fields["content-length"])
         yield fields, data[end + 4 : end + 4 + size]
         at = end + 8 + size
@@ -137,16 +137,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     ``http`` is the head of the message.  A record whose segments don't add up
     to the stated length, or lack one, has a null head and payload.  Equal
-    copies of a record count as one if it is split, else each is a row.
+    copies of a record are a row each.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(path)
     whole = _records(files, False).select("record_id", "record_type", "refers_to", "uri", "block")
     parts = _records(files, True).groupBy("record_id").agg(
         F.max(F.when(F.col("number") == 1, F.col("record_type"))).alias("record_type"), F.max("refers_to").alias("refers_to"), F.max("uri").alias("uri"),
-        F.max("total").alias("total"), F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"))
+        F.max("total").alias("total"), F.greatest(F.count_if(F.col("number") == 1), F.lit(1)).alias("copies"), F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"))
     joined = F.array_join(F.transform("parts", lambda p: p["block"].cast("string")), "").cast("binary")
     complete = (F.length(joined) == F.col("total")) & (F.size("parts") == F.element_at("parts", -1)["number"])
+    parts = parts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     every = whole.unionByName(parts.select("record_id", "record_type", "refers_to", "uri", F.when(complete, joined).alias("block")))
     head = F.substring_index(F.substr("block", F.lit(1), F.lit(4096)).cast("string"), "\r\n\r\n", 1)
     return every.select("record_id", "record_type", "refers_to", "uri", head.alias("http"), F.when(F.col("block").isNotNull(), http_payload("block")).alias("payload"))

@@ -194,6 +194,10 @@ def test_word_salad_is_rejected_and_prose_kept(spark):
     rows = [(i, t, "en") for i, t in enumerate(prose + salad)]
     got = {r["doc_id"]: r["kept"] for r in quality.judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert got == {i: i < len(prose) for i in range(len(rows))}
+    # a language tag of its own doesn't make junk a language
+    tagged = [(i, t, "xx" if i == len(prose) else g) for i, t, g in rows]
+    got = {r["doc_id"]: r["kept"] for r in quality.judged_documents(spark.createDataFrame(tagged, "doc_id long, text string, lang string")).collect()}
+    assert got == {i: i < len(prose) for i in range(len(rows))}
 
 
 def test_sketch_likeness_equals_shared_paragraphs(docs, empty):
@@ -254,6 +258,25 @@ def test_archive_round_trip(spark, scratch):
             assert bytes(got[page]["payload"]) == (html or "").encode()
 
 
+def test_archive_keeps_repeated_rows_of_any_size(spark, scratch):
+    short, long = "short page", "<p>é日</p>" * 5000
+    rows = [(1, "u", short)] * 3 + [(2, "u", long)] * 3
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w")
+    got = Counter((r["record_id"].split(":")[2], bytes(r["payload"]).decode()) for r in warc.read_archive(spark, f"{scratch}/w").collect())
+    assert got == {("1", short): 3, ("2", long): 3}
+
+
+def test_archive_header_without_space():
+    data = b"WARC/1.1\r\nWARC-Type:response\r\nWARC-Target-URI: http://a.example/?q=a: b\r\nContent-Length:3\r\n\r\nabc\r\n\r\n"
+    assert list(warc.parse_records(data)) == [({"warc-type": "response", "warc-target-uri": "http://a.example/?q=a: b", "content-length": "3"}, b"abc")]
+
+
+def test_turns_without_a_number_come_last(spark):
+    rows = [(1, None, "assistant", "bye"), (1, 0, "user", "hello"), (1, 1, "assistant", "hi"), (1, 700, "user", "more")]  # made up for the test
+    out = chat.repaired_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("place").collect()
+    assert re.findall("hello|hi|more|bye", "".join(r["rendered"] for r in out)) == ["hello", "hi", "more", "bye"]
+
+
 def test_roles_are_repaired_alike_in_blocks(spark):
     rng = np.random.default_rng(4)
     roles = [None if x == 3 else ["system", "user", "assistant"][x] for x in rng.integers(0, 4, 1500)]
