@@ -5,7 +5,7 @@ copies of a window have to meet in one shard: the least hash among its short
 word runs is the same in every copy, so it names the shard.  Neighbouring
 windows mostly share that run and travel together as one passage.  Each shard
 builds a compressed full-text index over its passages and searches it for them.
-The index knows words by 16 bits of their hashes; what it finds counts only if
+The index knows words by 8 bits of their hashes; what it finds counts only if
 the hash of the whole window, which travels along, occurs twice as well.
 """
 
@@ -56,7 +56,7 @@ def _passages(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         length = np.diff(first, append=len(inside))
         window = windows(hashes, size)
         digest = mix(window[inside[first]] + mix(window[inside[first] + length - 1] + length.astype(np.uint64)))
-        words = ragged_take((hashes >> np.uint64(48)).astype("<u2"), inside[first], length + size - 1)[0]
+        words = ragged_take((hashes >> np.uint64(56)).astype("<u1"), inside[first], length + size - 1)[0]
         yield row + text[first], inside[first] - (ends - counts)[text[first]], length, anchor[first], digest, words, window[inside]
 
 
@@ -75,7 +75,7 @@ def _confirmed(window: np.ndarray, first: np.ndarray, count: np.ndarray) -> tupl
 def _repeated_spans(texts: DataFrame, size: int) -> DataFrame:
     """(key, start, length): runs of windows of a text whose word sequence also starts elsewhere."""
     shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u2", "windows": "<u4", "windows_high": "<u2", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
+    kinds = {"keys": "<i8", "starts": "<i4", "lengths": "<u2", "anchors": "<u4", "words": "<u1", "windows": "<u4", "windows_high": "<u2", "known_keys": "<i8", "known_starts": "<i4", "known_lengths": "<u2"}
 
     @frees_memory
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
