@@ -1,10 +1,7 @@
-"""Models: logistic (binary and multinomial), least squares, logit inference,
-neural networks and trees.
+"""Models: logistic (binary and multinomial), logit inference and least squares.
 
-Fits run on Spark: Spark ML estimators where their objective matches, and
-otherwise a distributed reduction of sufficient statistics (least squares)
-or of per-partition gradients (the neural regressor) with only model-sized
-results on the driver.
+Tasks reduce their rows to sums whose size depends on the model only, and the
+driver solves for the coefficients.
 """
 
 from __future__ import annotations
@@ -14,9 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +18,6 @@ from tabspark.functions.columns import any_null, quoted
 from tabspark.functions.tails import normal_two_sided
 from tabspark.operators.newton import Model, NewtonResult, fit_models
 
-VEC = "__features"
-
-
-def assemble(df: DataFrame, features: Sequence[str], out: str = VEC) -> DataFrame:
-    """Add a vector column of the named numeric columns (in order)."""
-    renamed = df.select("*", *[quoted(c).cast("double").alias(f"__f{i}") for i, c in enumerate(features)])
-    return VectorAssembler(inputCols=[f"__f{i}" for i in range(len(features))], outputCol=out).transform(renamed) \
-        .drop(*[f"__f{i}" for i in range(len(features))])
-
-
-def from_array(df: DataFrame, array_col: str, out: str = VEC) -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(array_col)))
-
-
 # ------------------------------------------------------------------ logistic models
 
 @dataclass
@@ -281,34 +261,3 @@ def linear_regression(df: DataFrame, label: str, features: Sequence[str], interc
     w = np.linalg.pinv(xtx, rcond=1e-10) @ xty if p else np.zeros(0)
     b = mu[p] - float(np.dot(w, mu[:p])) if intercept else 0.0
     return LinearFit(features, w, b, n)
-
-
-# ------------------------------------------------------------------ neural network and tree
-
-def mlp_classifier(df: DataFrame, label: str, features: Sequence[str], hidden: Sequence[int] = (30, 30, 30),
-                   max_iter: int = 1000, seed: int = 0, n_classes: int = 2):
-    """Feed-forward network classifier (sigmoid hidden layers, softmax output, L-BFGS)."""
-    data = assemble(df, features)
-    mlp = MultilayerPerceptronClassifier(featuresCol=VEC, labelCol=label, layers=[len(features), *hidden, n_classes],
-                                         maxIter=max_iter, seed=seed, tol=1e-6)
-    return mlp.fit(data.select(VEC, F.col(label).cast("double").alias(label)))
-
-
-def decision_tree(df: DataFrame, label: str, features: Sequence[str], min_split: int = 20, seed: int = 99,
-                  max_depth: int = 30, max_bins: int = 256):
-    """Gini tree that splits a node only when it holds at least ``min_split`` rows.
-
-    Spark bounds the size of each child, so ``minInstancesPerNode`` is
-    ``min_split / 2`` (rounded up): every split node then has ``min_split``
-    rows or more.
-    """
-    data = assemble(df, features)
-    dt = DecisionTreeClassifier(featuresCol=VEC, labelCol=label, impurity="gini", maxDepth=max_depth,
-                                minInstancesPerNode=max(1, math.ceil(min_split / 2)), maxBins=max_bins, seed=seed)
-    return dt.fit(data.select(VEC, F.col(label).cast("double").alias(label)))
-
-
-def predict_class(model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    data = assemble(df, features)
-    out = model.transform(data)
-    return out.select(*[quoted(c) for c in keep], F.col("prediction").cast("int").alias("prediction"))

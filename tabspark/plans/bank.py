@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabspark.functions.columns import any_null, merge_categories, quoted
-from tabspark.operators import crosstab, distributions, metrics, prepare, profile
+from tabspark.operators import distributions, metrics, prepare, profile
 from tabspark.operators.sampling import train_test_split
 from tabspark.session import checkpoint_root
 from tabspark.sources.sink import write_run

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabspark.functions.columns import encode_values, quoted
 from tabspark.operators import correlation, distributions, inference, metrics, models, prepare
 from tabspark.operators.least_squares import anova_terms
+from tabspark.operators.tree import fit_tree
 from tabspark.session import checkpoint_root
 from tabspark.sources.sink import write_run
 from tabspark.sources.tables import PASSENGERS, read_table
@@ -308,8 +309,8 @@ def mlp_fare(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def _tree_survival(scaled: DataFrame) -> DataFrame:
-    model = models.decision_tree(scaled.where(F.col("split") == "train"), "Survived", SURVIVAL_FEATURES, min_split=20, seed=99)
-    return models.predict_class(model, scaled.where(F.col("split") == "test"), SURVIVAL_FEATURES, ["PassengerId", "Survived"])
+    tree = fit_tree(scaled.where(F.col("split") == "train"), "Survived", SURVIVAL_FEATURES, min_split=20, seed=99)
+    return tree.predict(scaled.where(F.col("split") == "test"), ["PassengerId", "Survived"])
 
 
 def tree_survival(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
