@@ -16,7 +16,7 @@ from tabspark.functions.columns import any_null, merge_categories, quoted
 from tabspark.operators import distributions, metrics, prepare, profile
 from tabspark.operators.sampling import train_test_split
 from tabspark.session import checkpoint_root
-from tabspark.sources.sink import write_run
+from tabspark.sources.sink import latest_run, write_run
 from tabspark.sources.tables import BANK_CONTACTS, read_table
 
 BANK_COLUMNS = [f.name for f in BANK_CONTACTS.fields]
@@ -402,41 +402,52 @@ def campaign_response_model(spark: SparkSession, data_dir: str, out_dir: str | N
     write_run(metrics.confusion_matrix(scored, "y", "prediction", classes=[0, 1]), out_dir, "bank_campaign_confusion")
     write_run(metrics.classification_report(scored, "y", "prediction", classes=[0, 1]), out_dir, "bank_campaign_report")
     write_run(metrics.roc_auc(scored, "y", "probability"), out_dir, "bank_campaign_auc")
-    write_run(metrics.roc_curve(scored, "y", "probability"), out_dir, "bank_campaign_roc")
+    # these are read again by other jobs, which must know the contacts they came from
+    source = F.lit(_contacts_digest(spark, data_dir)).alias("contacts")
+    write_run(metrics.roc_curve(scored, "y", "probability").select("*", source), out_dir, "bank_campaign_roc")
+    write_run(r["split"].select("contact_id", "side", source), out_dir, "bank_campaign_split")
     fit = r["fit"]
-    model = spark.createDataFrame(
-        [(data_dir, f, float(w)) for f, w in zip(fit.features, fit.coefficients[0])] + [(data_dir, "intercept", float(fit.intercepts[0]))],
-        "data_dir string, term string, coef double")
-    write_run(model, out_dir, "bank_campaign_model")
-    write_run(r["split"].select("contact_id", "side"), out_dir, "bank_campaign_split")
+    model = spark.createDataFrame([*zip(fit.features, map(float, fit.coefficients[0])), ("intercept", float(fit.intercepts[0]))], "term string, coef double")
+    write_run(model.select("*", source), out_dir, "bank_campaign_model")
     return scored
 
 
+def _contacts_digest(spark: SparkSession, data_dir: str) -> str:
+    """Number and summed hashes of the contact rows: the same for the same rows in any order."""
+    hashes = F.xxhash64(*[quoted(c) for c in BANK_COLUMNS]).cast("decimal(38,0)")
+    n, total = read_table(spark, data_dir, "bank_contacts").agg(F.count("*"), F.sum(hashes)).first()
+    return f"{n}:{total}"
+
+
+def _campaign_tables(spark: SparkSession, data_dir: str, out_dir: str, names: list[str]) -> list[DataFrame]:
+    """Tables that the campaign job wrote for the contacts as they are now; it runs first if the newest are of others."""
+    digest = _contacts_digest(spark, data_dir)
+    for attempt in range(2):
+        paths = [latest_run(spark, out_dir, name) for name in names]
+        if all(paths):
+            tables = [spark.read.parquet(p) for p in paths]
+            if all("contacts" in t.columns and not t.where(F.col("contacts") == digest).isEmpty() for t in tables):
+                return [t.drop("contacts") for t in tables]
+        if not attempt:
+            campaign_response_model(spark, data_dir, out_dir)
+    raise RuntimeError("the contacts changed while the campaign job ran")
+
+
 def campaign_roc(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """ROC points of the campaign model on its held-out contacts, from the highest probability down."""
-    scored = campaign_response_model(spark, data_dir, out_dir).checkpoint()
-    return metrics.roc_curve(scored, "y", "probability").select("threshold", "fpr", "tpr")
+    points, = _campaign_tables(spark, data_dir, out_dir or f"{checkpoint_root(spark)}/tabspark-tables", ["bank_campaign_roc"])
+    return points.orderBy("point").select("threshold", "fpr", "tpr")
 
 
 def score_contacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every clean contact with the campaign model and write the score table.
 
-    The newest saved model and split of this data folder are reused; when
-    there is none the campaign job runs first.
+    The newest saved model and split are used if they come from the same
+    contacts; else the campaign job runs first.
     """
-    from tabspark.sources.sink import latest_run
-
     out_dir = out_dir or f"{checkpoint_root(spark)}/tabspark-tables"
-    model_path = latest_run(spark, out_dir, "bank_campaign_model")
-    coefs = None
-    if model_path is not None:
-        rows = spark.read.parquet(model_path).where(F.col("data_dir") == data_dir).collect()
-        coefs = {r["term"]: r["coef"] for r in rows} or None
-    if coefs is None:
-        campaign_response_model(spark, data_dir, out_dir)
-        rows = spark.read.parquet(latest_run(spark, out_dir, "bank_campaign_model")).collect()
-        coefs = {r["term"]: r["coef"] for r in rows}
-    split = spark.read.parquet(latest_run(spark, out_dir, "bank_campaign_split"))
+    model, split = _campaign_tables(spark, data_dir, out_dir, ["bank_campaign_model", "bank_campaign_split"])
+    coefs = {r["term"]: r["coef"] for r in model.collect()}
     good, _ = ingest(read_table(spark, data_dir, "bank_contacts"))
     enc, _ = encode(good)
     z = F.lit(coefs.pop("intercept"))
