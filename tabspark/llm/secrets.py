@@ -10,13 +10,20 @@ as secret.  All others are outside for certain, so each run of such words is
 decoded by itself.
 
 The weights are learned from a bounded sample of texts whose patterns' finds
-are the labels.  As features leave out the words themselves, the field also
-tags secrets of a similar shape that no pattern knows.
+are the labels.  These alone would only teach what the patterns know, so each
+sampled text also gives practice lines: its own words around random keys of
+many alphabets, and around ordinary words with digits, such as names, dates
+and addresses.  As features leave out the words themselves, the field tags
+keys that no pattern knows, and leaves readable words alone.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +43,7 @@ LEARNED = "learned"
 MIN_SECRET = 12
 # Texts that the field learns from; a bound on what reaches one task.
 SAMPLE_TEXTS = 4000
+PRACTICE_LINES = 2  # made from each sampled text
 NEAR_CHARS = 100  # in which the words beside a run are looked for
 _CUES = ("passw", "secret", "token", "api")
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
@@ -46,8 +54,17 @@ _ELIGIBLE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_SECRET)
 # a run of such characters that has a letter and a digit
 _SHAPED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{%d}" % MIN_SECRET
 _KEYWORD = re.compile(r"pass|secret|token|key|auth|bearer|credential", re.IGNORECASE)
+_LOWER = re.compile(r"[a-z]+")
+_CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]+", re.IGNORECASE)
+_CLASS_RUN = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
-N_FEATURES = 30
+N_FEATURES = 42
+
+# What practice lines are made of: alphabets of keys, what stands before them, and ordinary words with digits.
+_ALPHABETS = ["0123456789abcdef", "0123456789ABCDEF", string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+              string.ascii_letters + string.digits, string.ascii_letters + string.digits + "-_"]
+_LEADS = ["", "", "key: ", "key=", "Bearer ", "auth: ", "login ", "credential = \"", "pass "]
+_ORDINARY = ["{a}{b}{n}", "{a}-{b}-{n}", "{a}_{n}_{b}", "{n}-{a}-{b}", "https://{a}.example/{b}/{n}", "{A}{B}{n}", "{a}{n}@{b}.example", "2021-03-{d}T{d}:{d}:{d}Z-{a}", "/{a}/{b}-{n}.txt", "{a}={n}&{b}={d}"]
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -74,9 +91,14 @@ def _shape(word: str) -> list[int]:
     return [
         0, 1 + min(len(word) // 8, 4), 6 + min(4 * digits // len(word), 3), 10 + min(4 * upper // max(letters, 1), 3),
         14 + min(changes // 2, 3), 18 + ("://" in word or "@" in word or "/" in word[:1]), 20 + bool(_KEYWORD.search(word)), 22 + (word[-1] in ":="),
+        30 + min(_longest(_LOWER, word) // 2, 3), 34 + min(_longest(_CONSONANTS, word) // 2, 3), 38 + min(8 * len(_CLASS_RUN.findall(word)) // len(word), 3),
     ]
 
 
+def _longest(pattern: re.Pattern[str], word: str) -> int:
+    return max(map(len, pattern.findall(word)), default=0)
+
+
 def open_runs(text: str) -> list[tuple[np.ndarray, list[tuple[int, int]]]]:
     """Runs of neighbouring words of a line that may be secret: their features, and where the words start and end."""
     runs: list[list[tuple[int, int]]] = []
@@ -185,6 +207,23 @@ def learned_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
     return out
 
 
+def practice_line(words: list[str], rng: random.Random) -> tuple[str, list[tuple[int, int, str]]]:
+    """A line of the given words with one to four random keys or ordinary words with digits; the spans are those of the keys."""
+    line, spans = "", []
+    for _ in range(rng.choice([1, 1, 2, 4])):
+        line += "".join(rng.choice(words) + " " for _ in range(rng.randrange(4)))
+        if rng.random() < 0.4:
+            line += rng.choice(_LEADS)
+            key = "".join(rng.choices(rng.choice(_ALPHABETS), k=rng.randrange(16, 65)))
+            spans.append((len(line), len(line) + len(key), LEARNED))
+            line += key + " "
+        else:
+            a, b = rng.choice(words), rng.choice(words)
+            word = rng.choice(_ORDINARY).format(a=a, b=b, A=a.title(), B=b.title(), n=rng.randrange(10 ** rng.randrange(1, 7)), d=rng.randrange(10, 29))
+            line += (rng.choice(_LEADS) if rng.random() < 0.2 else "") + word + " "
+    return line + rng.choice(words), spans
+
+
 def _tags(words: list[tuple[int, int]], spans: list[tuple[int, int, str]]) -> np.ndarray:
     tags, last = [], None
     for start, end in words:
@@ -212,11 +251,21 @@ def fit_secret_field(df: DataFrame, text: str = "text", sample: int = SAMPLE_TEX
     rows = sorted(chosen.dropDuplicates(["at"]).collect(), key=lambda r: r["at"])
     runs = []
     for r in rows:
-        spans = pattern_spans(r["text"])
-        runs += [(x[:run_words], _tags(words[:run_words], spans)) for x, words in open_runs(r["text"])]
+        rng = random.Random(r["at"])
+        plain = [w for w in _WORD.findall(r["text"]) if w.isalpha()] or ["a"]
+        for body, spans in [(r["text"], pattern_spans(r["text"])), *(practice_line(plain, rng) for _ in range(PRACTICE_LINES))]:
+            runs += [(x[:run_words], _tags(words[:run_words], spans)) for x, words in open_runs(body)]
     return train_field(runs) if runs else np.zeros((N_FEATURES + 3, 3))
 
 
+def secret_spans(text: str, weights: np.ndarray) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of all secrets by start and then kind; learned ones only where no pattern finds anything."""
+    fixed = pattern_spans(text)
+    starts, reach = [s[0] for s in fixed], [0, *accumulate((s[1] for s in fixed), max)]
+    more = [s for s in learned_spans(text, weights) if reach[bisect_left(starts, s[1])] <= s[0]]
+    return sorted(fixed + more, key=lambda s: (s[0], [*KINDS, LEARNED].index(s[2])))
+
+
 def find_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", result: str = "secrets") -> DataFrame:
     """Add ``secrets``: an array of (start, end, kind) in code points, ends exclusive, by start and then kind.
 
@@ -227,29 +276,31 @@ def find_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", result:
 
     @F.arrow_udf("array<struct<start: long, end: long, kind: string>>")
     def find(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            body = value.as_py() or ""
-            fixed = pattern_spans(body)
-            more = [s for s in learned_spans(body, weights) if not any(f[0] < s[1] and s[0] < f[1] for f in fixed)]
-            every = sorted(fixed + more, key=lambda s: (s[0], [*KINDS, LEARNED].index(s[2])))
-            out.append([{"start": a, "end": b, "kind": k} for a, b, k in every])
+        out = [[{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(value.as_py() or "", weights)] for value in texts]
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())])))
 
     return df.withColumn(result, find(F.col(text)))
 
 
+def marked(text: str, spans: list[tuple[int, int, str]], mark: str) -> str:
+    """The text with ``mark`` for each secret; one that starts inside another belongs to it."""
+    pieces, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact_secrets(df: DataFrame, weights: np.ndarray, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """Replace each secret in ``text`` by ``mark``; rows and other columns stay as they are."""
-    found = find_secrets(df, weights, text, "__secrets")
-    # text up to ``at`` is done; a span that starts before it belongs to the secret already marked
-    piece = lambda lo, hi: F.substr(F.col(text), (lo + 1).cast("int"), (hi - lo).cast("int"))
-    step = lambda s, x: F.struct(
-        F.when(x["start"] >= s["at"], F.concat(s["done"], piece(s["at"], x["start"]), F.lit(mark))).otherwise(s["done"]).alias("done"),
-        F.greatest(s["at"], x["end"]).alias("at"))
-    clean = F.aggregate("__secrets", F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at")), step,
-                        lambda s: F.concat(s["done"], piece(s["at"], F.length(text).cast("long"))))
-    return found.withColumn(text, F.when(F.size("__secrets") > 0, clean).otherwise(F.col(text))).drop("__secrets")
+    """Replace each secret in ``text`` by ``mark``; null texts, rows and other columns stay as they are."""
+    ship_package(df.sparkSession)
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array([t and marked(t, secret_spans(t, weights), mark) for t in (value.as_py() for value in texts)], pa.string())
+
+    return df.withColumn(text, redact(F.col(text)))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
