@@ -7,7 +7,7 @@ cost does not depend on holding the rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabspark.functions.columns import quoted
@@ -158,3 +158,22 @@ def within_tolerance(df: DataFrame, label: str | Column, pred: str | Column, n_s
     return j.groupBy().agg(F.count(F.lit(1)).alias("n"), F.first("sd").alias("sd"),
                            F.count_if(F.abs(F.col("p") - F.col("y")) <= F.lit(n_std) * F.col("sd")).alias("n_within")) \
         .select("n", F.when(F.col("n") > 0, F.col("sd")).alias("sd"), "n_within")
+
+
+def gains(df: DataFrame, label: str, score: str, key: str) -> DataFrame:
+    """Gains by tenths of the rows, highest score first and ties by ascending key; ``label`` is 0 or 1.
+
+    Gives decile, n, n_subscribed (rows of label 1), their rate, the lift over
+    the rate of all rows, and the share captured up to this decile; lift and
+    captured are NULL without any row of label 1.  ``key`` is unique.
+    """
+    scored = df.select(F.col(key).alias("key"), F.col(label).alias("label"), (-F.col(score)).alias("order")).checkpoint()
+    total = scored.count()
+    placed = with_row_index(scored, ["order", "key"], name="place", n_rows=total)
+    tenth = F.expr(f"(10 * place + {total} - 1) div {max(total, 1)}").cast("int")
+    deciles = placed.groupBy(tenth.alias("decile")).agg(F.count("*").alias("n"), F.sum("label").cast("long").alias("n_subscribed"))
+    every = Window.partitionBy(F.lit(1))  # ten rows at most
+    found, rate = F.sum("n_subscribed").over(every), F.col("n_subscribed") / F.col("n")
+    so_far = F.sum("n_subscribed").over(every.orderBy("decile"))
+    return deciles.select("decile", "n", "n_subscribed", rate.alias("rate"), F.when(found > 0, rate * F.sum("n").over(every) / found).alias("lift"),
+                          F.when(found > 0, so_far / found).alias("captured"))

@@ -368,6 +368,19 @@ def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_logistic(fit, split.where(F.col("side") == "test"), ["contact_id", "y"])
 
 
+def call_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many subscribers each tenth of the test contacts holds, ranked by what is known before the call.
+
+    The length of the call is no feature, as it is only known afterwards.
+    """
+    from tabspark.operators.models import logistic_regression, score_logistic
+
+    split, feats = _split_encoded(spark, data_dir)
+    feats = [f for f in feats if f != "duration"]
+    fit = logistic_regression(split.where(F.col("side") == "train"), "y", feats)
+    return metrics.gains(score_logistic(fit, split.where(F.col("side") == "test"), ["contact_id", "y"]), "y", "probability", "contact_id")
+
+
 def _campaign(spark: SparkSession, data_dir: str) -> dict:
     """Run the campaign model end to end and return its pieces (frames are lazy where possible)."""
     from tabspark.operators.models import logistic_regression, score_logistic

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.functions.columns import any_null, yes_no
 from tabspark.operators.align import align_columns
 from tabspark.operators.metrics import roc_auc_by_group
-from tabspark.operators.models import logistic_fit, penalty
+from tabspark.operators.models import logistic_fit, logistic_regression, penalty
 from tabspark.operators.newton import Model, fit_models
 from tabspark.plans.weather import CURRENT_REPORTS_SQL, HANDPICKED, load_current, model_rows
 
@@ -75,3 +76,14 @@ def rain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the forecast of tomorrow's rain year by year, beside that of the same weather as today."""
     rows = model_rows(spark, data_dir, HANDPICKED).withColumn("year", F.year("obs_date"))
     return backtest(rows, HANDPICKED, "label", "RainToday")
+
+
+def rain_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of rain on the day after each current report that doesn't tell it yet.
+
+    The model learns from all reports that do.  Reports without one of the features get no forecast.
+    """
+    fit = logistic_regression(model_rows(spark, data_dir, HANDPICKED), "label", HANDPICKED, c=1.0, family="multinomial")
+    reports = load_current(spark, data_dir, [*HANDPICKED, "RainTomorrow"]).where(F.col("RainTomorrow").isNull())
+    known = reports.withColumn("RainToday", yes_no("RainToday")).where(~any_null(HANDPICKED))
+    return known.select("station_id", "obs_date", fit.probability().alias("probability"))

@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from tabspark.plans import bank, rain_checks, weather
+from tabspark.plans import bank, rain_checks, weather, weather_months
 
 TABLES = ["weather_obs", "bank_contacts", "passengers_train", "passengers_test"]
 
@@ -26,6 +26,8 @@ CASES = [
     (weather.humidity_auc, weather.HUMIDITY_AUC_SQL),
     (weather.rainfall_histogram, weather.RAINFALL_HISTOGRAM_SQL),
     (rain_checks.rain_label_audit, rain_checks.RAIN_LABEL_AUDIT_SQL),
+    (weather_months.rain_percent_of_normal, weather_months.RAIN_PERCENT_OF_NORMAL_SQL),
+    (weather_months.late_delivery_profile, weather_months.LATE_DELIVERY_PROFILE_SQL),
     (bank.table_shape, bank.TABLE_SHAPE_SQL),
     (bank.education_levels, bank.EDUCATION_LEVELS_SQL),
     (bank.y_counts, bank.Y_COUNTS_SQL),
