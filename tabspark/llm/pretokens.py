@@ -211,7 +211,11 @@ class TextEncoder:
 
     def encode_pieces_slowly(self, text: str) -> list[int]:
         """Ids of a text that holds a single piece of more than PIECE_CHARS / 2 characters."""
-        start, end = cut_pieces(np.frombuffer(text.encode("utf-32-le"), np.uint32), np.zeros(1, np.int64), self.lead_space)
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        if self.lower:
+            chars = _lower_case()[0][chars]
+            text = chars.astype("<u4").tobytes().decode("utf-32-le")
+        start, end = cut_pieces(chars, np.zeros(1, np.int64), self.lead_space)
         return [i for ids in self.encode_pieces([text[a:b] for a, b in zip(start.tolist(), end.tolist())]) for i in ids]
 
     def column(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

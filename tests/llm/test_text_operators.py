@@ -5,13 +5,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tabspark.llm import chat, merge_automaton, ngram_join, packing, paragraph_sketch, quality, repeated_text, secrets, token_table, warc, word_index
 from tabspark.llm.components import connected_components
-from tabspark.llm.vocabulary import vocabulary_path
+from tabspark.llm.pretokens import id_column
+from tabspark.llm.vocabulary import library_encoder, read_vocabulary, vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, key long"  # "key" clashes with a name used inside
@@ -78,6 +80,16 @@ def test_cuts_cost_no_more_than_any_other_choice():
         assert cost(packing.choose_cuts(ends, penalty, 10)) == best[11]
 
 
+@pytest.mark.parametrize("text", ["LONG " * 30_000, "A" * 140_000, "ÀB " * 50_000 + "It'S"], ids=["words", "one word", "accents"])
+def test_long_upper_case_text_equals_library(text):
+    from tokenizers import Tokenizer
+
+    path = vocabulary_path("word_bpe_49k.json")
+    ids = id_column(library_encoder(read_vocabulary(path)), pa.array([text, "Short"]))
+    tokenizer = Tokenizer.from_file(path)
+    assert [np.frombuffer(x.as_buffer(), "<u4").tolist() for x in ids] == [tokenizer.encode(t, add_special_tokens=False).ids for t in (text, "Short")]
+
+
 def test_token_table_is_ordered_and_complete(spark, docs, scratch):
     token_table.write_token_table(docs, f"{scratch}/t", vocabulary_path("word_bpe_49k.json"))
     rows = token_table.with_starts(spark.read.parquet(f"{scratch}/t")).orderBy("doc_id").collect()
