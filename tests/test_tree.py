@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabspark.operators import tree as tree_module
 from tabspark.operators.tree import fit_tree
 
 
@@ -42,6 +43,21 @@ def test_equals_a_plain_tree(spark):
     assert got == sorted((*map(float, r), plain(r)) for r in x)
 
 
+def test_small_nodes_need_no_pass_of_their_own(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = np.column_stack([rng.integers(0, 40, 1500), rng.integers(0, 40, 1500)])
+    y = rng.integers(0, 2, 1500)  # labels without a pattern grow the largest trees
+    passes, count = [], tree_module._counts
+    monkeypatch.setattr(tree_module, "_counts", lambda *a: passes.append(1) or count(*a))
+    monkeypatch.setattr(tree_module, "SMALL", 700, raising=False)
+    df = _frame(spark, x, y).cache()
+    tree = fit_tree(df, "y", ["x0", "x1"], min_split=20)
+    assert 1 <= len(passes) <= 8 and len(tree.feature) > 100
+    plain = _grow(x, y, 20, np.random.default_rng(99).permutation(2).tolist())
+    got = sorted(tuple(r) for r in tree.predict(df, ["x0", "x1"]).collect())
+    assert got == sorted((*map(float, r), plain(r)) for r in x)
+
+
 @pytest.mark.parametrize("n, splits", [(19, False), (20, True)])
 def test_a_node_may_part_one_from_the_rest(spark, n, splits):
     x = np.arange(n, dtype=float)[:, None]
