@@ -4,8 +4,7 @@ Spark ML has a network classifier but no regressor, and its classifier
 runs one Spark job per optimiser step.  Here each round
 broadcasts the current weights; every task trains them on its own rows
 for a few local epochs of mini-batch Adam (NumPy on Arrow batches) and
-returns them weighted by its row count; a grouped sum over the weight
-cells averages the tasks.  Only model-sized vectors move, however many
+returns them weighted by its row count; their sum averages the tasks.  Only model-sized vectors move, however many
 rows there are.  Inputs and target are standardised with Spark
 aggregates; predictions are a vectorised forward pass per batch.
 """
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.functions.columns import quoted
+from tabspark.operators.newton import DIRECT_REDUCE_TASKS
 from tabspark.operators.prepare import fit_standard_scale
 from tabspark.session import ship_package
 
@@ -61,19 +61,38 @@ def _loss(out, y, loss: str) -> float:
     return float(np.mean((out - y) ** 2))
 
 
-def _gradients(params, x, y, loss: str = "squared"):
-    acts = _forward(params, x)
-    out = acts[-1][:, 0]
-    resid = _sigmoid(out) - y if loss == "log" else out - y
-    delta = (resid / len(y))[:, None]
-    grads = []
-    for i in range(len(params) - 1, -1, -1):
-        W, _ = params[i]
-        grads.append((acts[i].T @ delta, delta.sum(axis=0)))
-        if i > 0:
-            delta = (delta @ W.T) * (acts[i] > 0)
-    grads.reverse()
-    return grads, _loss(out, y, loss)
+def _adam_epochs(w: np.ndarray, shapes, x: np.ndarray, y: np.ndarray, loss: str, rng: np.random.Generator, epochs: int, batch_size: int, learning_rate: float) -> np.ndarray:
+    """Weights after some epochs of mini-batch Adam, updated in place in arrays that are made once."""
+    flat, g, m, v = w.copy(), np.zeros_like(w), np.zeros_like(w), np.zeros_like(w)
+    params, slopes = _unflatten(flat, shapes), _unflatten(g, shapes)
+    step, root, t = np.empty_like(w), np.empty_like(w), 0
+    for _ in range(epochs):
+        order = rng.permutation(len(y))
+        for s in range(0, len(y), batch_size):
+            idx = order[s: s + batch_size]
+            acts = _forward(params, x[idx])
+            out = acts[-1][:, 0]
+            delta = (((_sigmoid(out) if loss == "log" else out) - y[idx]) / len(idx))[:, None]
+            for i in range(len(params) - 1, -1, -1):
+                np.matmul(acts[i].T, delta, out=slopes[i][0])
+                delta.sum(axis=0, out=slopes[i][1])
+                if i > 0:
+                    delta = (delta @ params[i][0].T) * (acts[i] > 0)
+            t += 1
+            m *= 0.9
+            m += np.multiply(g, 0.1, out=step)
+            v *= 0.999
+            np.multiply(g, 0.001, out=step)
+            step *= g
+            v += step
+            np.divide(v, 1 - 0.999 ** t, out=root)
+            np.sqrt(root, out=root)
+            root += 1e-8
+            np.divide(m, 1 - 0.9 ** t, out=step)
+            step *= learning_rate
+            step /= root
+            flat -= step
+    return flat
 
 
 def _init(shapes, seed: int) -> np.ndarray:
@@ -181,29 +200,23 @@ def fit_network(df: DataFrame, label: str, features: Sequence[str], hidden: Sequ
                 y = pdf["y"].to_numpy(dtype="float64")
                 n = len(y)
                 rng = np.random.default_rng([seed, rnd, int(abs(x.sum() * 1e6)) % (2 ** 31), n])
-                flat = w_now.copy()
-                m = np.zeros_like(flat)
-                v = np.zeros_like(flat)
-                t = 0
-                for _ in range(local_epochs):
-                    order = rng.permutation(n)
-                    for s in range(0, n, batch_size):
-                        idx = order[s: s + batch_size]
-                        params = _unflatten(flat, shapes)
-                        grads, _ = _gradients(params, x[idx], y[idx], loss)
-                        g = np.concatenate([np.concatenate([gw.ravel(), gc]) for gw, gc in grads])
-                        t += 1
-                        m = 0.9 * m + 0.1 * g
-                        v = 0.999 * v + 0.001 * g * g
-                        flat = flat - learning_rate * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+                flat = _adam_epochs(w_now, shapes, x, y, loss, rng, local_epochs, batch_size, learning_rate)
                 final = _loss(_forward(_unflatten(flat, shapes), x)[-1][:, 0], y, loss)
                 vals = np.concatenate([flat * n, [n, final * n]])
-                yield pd.DataFrame({"i": np.arange(len(vals)), "v": vals})
+                yield pd.DataFrame({"v": [vals]})
 
-            rows = data.mapInPandas(train, "i int, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+            def add(batches):
+                sums = [np.sum(np.stack(pdf["v"]), axis=0) for pdf in batches if len(pdf)]
+                if sums:
+                    yield pd.DataFrame({"v": [np.sum(sums, axis=0)]})
+
+            # one row of weights for each task, added up by a few tasks where there are many
+            trained = data.mapInPandas(train, "v array<double>")
+            if data.rdd.getNumPartitions() > DIRECT_REDUCE_TASKS:
+                trained = trained.repartition(16).mapInPandas(add, "v array<double>")
             tot = np.zeros(n_w + 2)
-            for i, val in rows:
-                tot[i] = val
+            for vals, in trained.collect():
+                tot += vals
             if tot[n_w] == 0:
                 break
             w = tot[:n_w] / tot[n_w]
