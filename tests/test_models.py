@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabspark.operators import models
 from tabspark.operators.selection import rfe
@@ -181,3 +182,24 @@ def test_network_regressor_learns(spark):
     lin = models.linear_regression(df, "y", ["a", "b"])
     lin_r2 = metrics.r2_score(df.select("y", lin.prediction().alias("p")), "y", "p").first()["r2"]
     assert metrics.r2_score(pred, "y", "prediction").first()["r2"] > lin_r2
+
+
+def test_indicators_take_little_room_in_packed_rows(spark):
+    from tabspark.operators.newton import fit_models, fit_packed, packed_rows
+
+    names = [f"i{i}" for i in range(40)]
+    df = spark.range(0, 4000, 1, 2).select(*[((F.col("id") * 7 + F.xxhash64("id") % 3) % 40 == i).cast("int").alias(n) for i, n in enumerate(names)], (F.xxhash64("id") % 2 == 0).cast("int").alias("y"))
+    packed = packed_rows(df, names, "y")
+    size = packed.agg(F.sum("n"), F.sum(F.length("block"))).first()
+    assert size[0] == 4000 and size[1] < 4000 * 41 * 8 / 10
+    assert np.allclose(fit_packed(packed, 40, l2=1.0)[0].beta, fit_models(df, names, "y", l2=1.0)[0].beta)
+
+
+def test_network_is_the_same_however_its_tasks_are_added_up(spark, monkeypatch):
+    from tabspark.operators import neural
+
+    df = spark.range(300).select("id", (F.col("id") % 17).cast("double").alias("x"), (F.col("id") % 17 * 2.0).alias("y"))
+    fit = lambda: neural.mlp_regressor(df, "y", ["x"], max_iter=20, key="id", rows_per_task=100).weights
+    direct = fit()
+    monkeypatch.setattr(neural, "DIRECT_REDUCE_TASKS", 1)
+    assert np.allclose(fit(), direct)
