@@ -203,3 +203,31 @@ def test_network_is_the_same_however_its_tasks_are_added_up(spark, monkeypatch):
     direct = fit()
     monkeypatch.setattr(neural, "DIRECT_REDUCE_TASKS", 1)
     assert np.allclose(fit(), direct)
+
+
+def test_eliminated_models_share_hessians(spark, monkeypatch):
+    from tabspark.operators import newton
+    from tabspark.operators.selection import rfe
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 12))
+    y = (rng.random(3000) < 1 / (1 + np.exp(-x @ np.linspace(0.1, 1.2, 12)))).astype(int)
+    names = [f"x{i}" for i in range(12)]
+    wide = spark.createDataFrame([(*map(float, r), int(v)) for r, v in zip(x, y)], ", ".join(f"{n} double" for n in names) + ", y int")
+    asked = []
+    one_pass = newton._pass
+
+    def counted(data, width, n_features, intercept, points):
+        asked.extend(p.hessian for p in points.values())
+        return one_pass(data, width, n_features, intercept, points)
+
+    monkeypatch.setattr(newton, "_pass", counted)
+    ranking, kept = rfe(wide, "y", names, n_select=4)
+    assert sum(asked) < len(asked) / 2
+    left = list(range(12))
+    while len(left) > 4:
+        fit, = newton.fit_models(wide, [names[i] for i in left], "y", l2=1.0)
+        left.remove(min(left, key=lambda i: abs(fit.beta[left.index(i)])))
+    assert kept == [names[i] for i in left]
+    packed = wide.selectExpr(f"array({', '.join(names)}) as v", "y")
+    assert rfe(packed, "y", names, n_select=4, vector="v")[0].collect() == ranking.collect()
