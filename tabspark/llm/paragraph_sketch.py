Fingerprint each range of documents in a task of its own

Symptom: document_fingerprints (paragraph sketches) spilled 3,298 MB to disk over 0.51 GB of documents.
Evidence: 3,071 MB of it came from one task, which ran 42 s against a median of 9.1 s: ranges were dealt to tasks by hash, so it got several of them.
Fix: each range is a partition of its own, and the number of ranges grows with the amount of text, about 4 MB for each task.
Effect: at 0.6 GB of input CPU 1120 -> 645 s, shuffle 0.78 -> 0.78 GB, spill 5.18 -> 0.00 GB, read 1.52 -> 2.13 GB, longest task 74 -> 7 s, peak JVM execution memory of a task 5907 -> 729 MB; at 6 GB of input CPU 7790 -> 4610 s, shuffle 7.83 -> 7.85 GB, spill 48.31 -> 0.00 GB, read 15.18 -> 21.28 GB, longest task 124 -> 15 s, peak JVM execution memory of a task 8740 -> 746 MB; with hot keys, at 0.6 GB of input CPU 534 -> 509 s, shuffle 0.24 -> 0.24 GB, spill 1.03 -> 0.00 GB, read 0.60 -> 0.78 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 4330 -> 640 MB.

@@ -16,6 +16,8 @@ costs no more, and few pairs need a second pass over their texts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tabspark.llm.tables import stored
 
 FINGERPRINT_CELLS = 8  # in each of the three subtables
 PEELS = 7
+RANGE_BYTES = 4 << 20  # text that one task sketches; its cells take many times as much memory
 _OWN, _EDITED, _PAIR_EDITED, _PAIR_NEXT, _FACTS = range(5)
 _FIRST = -(2**63)
 
@@ -49,9 +52,11 @@ def _with_next(df: DataFrame) -> DataFrame:
     """Add the next row's text and digests in order of ``place`` and text; the first row follows the last.
 
     ``row`` numbers the rows of a range, as a place can hold several.  Rows are dealt into ranges of ``place`` of similar size.  The first row of
-    a range is also sent, as a guest, to the range before.
+    a range is also sent, as a guest, to the range before.  Each range is a
+    partition of its own, and there are more of them the more text there is.
     """
-    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / RANGE_BYTES))
     cuts = df.agg(F.percentile_approx("place", [i / ranges for i in range(1, ranges)] or [0.5], 100 * ranges)).first()[0] or []
     cuts = sorted(set(cuts))
     steps = [2**i for i in range(len(cuts).bit_length(), -1, -1)]
@@ -64,6 +69,7 @@ def _with_next(df: DataFrame) -> DataFrame:
     guest_of = F.get(F.array(*[F.lit(r) for r in before.values()]).cast("array<int>"), F.array_position(F.array(*[F.lit(p) for p in before]).cast("array<bigint>"), F.col("place")).cast("int") - 1) if before else F.lit(None).cast("int")
     homes = F.array(F.struct(F.col("range"), F.lit(0).alias("guest")), F.struct(guest_of.alias("range"), F.lit(1).alias("guest")))
     rows = dealt.withColumn("home", F.explode(F.filter(homes, lambda h: h["range"].isNotNull()))).drop("range").select("*", "home.range", "home.guest").drop("home")
+    rows = rows.repartitionById(len(cuts) + 1, F.col("range"))
     order = Window.partitionBy("range").orderBy("guest", "place", "text")
     ahead = rows.withColumn("row", F.row_number().over(order)).withColumn("next_text", F.lead("text").over(order)).withColumn("next_own", F.lead("own").over(order)).withColumn("next_place", F.lead("place").over(order))
     return ahead.where("guest = 0")

@@ -226,6 +226,18 @@ def test_sketch_likeness_equals_shared_paragraphs(docs, empty):
     assert paragraph_sketch.fingerprint_versions(empty).count() == 0
 
 
+def test_sketches_hold_one_range_of_texts_in_a_task(spark, monkeypatch):
+    """More text gives more and smaller tasks, and the same fingerprints; some ids are missing or repeated."""
+    rows = [(None if i % 20 == 0 else i // 2 * 7, f"Text {i}. It says {i % 5}! Shared line\n{i % 3}") for i in range(120)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    few = sorted(map(str, paragraph_sketch.fingerprint_versions(texts).collect()))
+    monkeypatch.setattr(paragraph_sketch, "RANGE_BYTES", 256)
+    dealt = paragraph_sketch._with_next(texts.where("doc_id is not null").select(F.col("doc_id").alias("place"), "text", F.array().cast("array<long>").alias("own")))
+    held = dealt.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("range").alias("ranges"), F.count("*").alias("rows")).collect()
+    assert len(held) > 10 and {r["ranges"] for r in held} == {1} and max(r["rows"] for r in held) < 20
+    assert sorted(map(str, paragraph_sketch.fingerprint_versions(texts).collect())) == few
+
+
 def test_sketches_of_repeated_and_missing_ids(spark):
     rows = [(None, "One. Two."), (None, "Three here."), (7, "Four. Five. Six."), (7, "Four. Five. Six."), (7, "Aa. Bb."), (9, "Seven."), (2, None)]
     order = sorted(((-1 if i is None else i, t or "") for i, t in rows))
