@@ -1,10 +1,13 @@
 """Reading raw CSV, validating deliveries and the replay-safe run folders."""
 
+import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import Row
 
+from tabspark.functions.columns import parse_ymd
 from tabspark.plans import weather
 from tabspark.sources.csv import read_csv
 from tabspark.sources.sink import latest_run, write_run
@@ -33,8 +36,6 @@ def _report(**kw):
 
 
 def test_weather_ingest_validates_and_keeps_latest(spark):
-    import datetime as dt
-
     t = dt.datetime(2015, 1, 2, 8)
     rows = [
         _report(station_id=1, Date="2015-1-1", Location=" Upwell\t", Rainfall=1.0, RainToday="Yes", ingested_at=t),
@@ -57,6 +58,28 @@ def test_weather_ingest_validates_and_keeps_latest(spark):
     assert reasons == ["Date", "Humidity3pm", "RainToday"]
 
 
+def test_weather_ingest_counts_deliveries_and_shuffles_measures_once(spark):
+    """Made-up reports without a station or arrival time, and days written in two ways, beside exact copies."""
+    t = dt.datetime(2015, 1, 2, 8)
+    rows = [(None, "2015-1-1", 1.0, t), (None, "2015-1-1", 1.0, t), (None, "2015-01-01", 2.0, t), (0, "2015-01-01", 3.0, t),
+            (1, "2015-01-01", 4.0, None), (1, "2015-01-01", 5.0, None), (1, "2015-01-01", 6.0, t), (1, "2015-01-02", 7.0, None)]
+    raw = spark.createDataFrame([_report(station_id=s, Date=d, Location="Upwell", Rainfall=r, ingested_at=at) for s, d, r, at in rows], WEATHER_OBS)
+    current, _ = weather.ingest_reports(raw)
+    plan = current._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(moved) > 1 and sum("max#" in columns for columns in moved) == 1 and "Broadcast" not in plan
+    got = {(r["station_id"], r["obs_date"].day): (r["Rainfall"], r["deliveries"]) for r in current.collect()}
+    assert got == {(None, 1): (1.0, 2), (0, 1): (3.0, 1), (1, 1): (6.0, 2), (1, 2): (7.0, 1)}
+
+
+def test_days_are_read_only_from_whole_texts(spark):
+    texts = {"2015-1-1": dt.date(2015, 1, 1), "2016-02-29": dt.date(2016, 2, 29), "0001-01-01": dt.date(1, 1, 1), "1582-10-10": dt.date(1582, 10, 10),
+             "2015-02-29": None, "2015-13-01": None, "2015-0-1": None, "2015-1-1\n": None, " 2015-1-1": None, "2015-1-1 ": None, "2015-1": None,
+             "2015-01-001": None, "12015-1-1": None, "2015-1-1T": None, "٢٠١٥-1-1": None, "": None, None: None}
+    days = spark.createDataFrame([(x,) for x in texts], "x string").select("x", parse_ymd("x").alias("day"))
+    assert {r["x"]: r["day"] for r in days.collect()} == texts
+
+
 def test_runs_never_overwrite(spark, scratch):
     df = spark.createDataFrame([(1,)], "a int")
     p1 = write_run(df, scratch, "t")
